@@ -224,3 +224,63 @@ def sales_star(spark: SparkSession, source_dir: str, plan: RankPlan = DEFAULT_PL
     clean = clean_tables(spark, source_dir)
     people = person_dimension(clean, plan)
     return sales_rows(clean, people, product_versions(clean))
+
+
+# ---- dimension audits --------------------------------------------------------------------
+
+def version_audit(versions: DataFrame) -> DataFrame:
+    """Versions, products, empty versions, overlapping pairs and gaps of a product dimension.
+
+    Overlapping pairs are counted without pairing rows: among non-empty
+    versions of a product in start order, version j overlaps
+    ``(j - 1) - #{versions ending before j starts}`` earlier ones.  Both counts
+    come from one key-partitioned window over open and close events.
+    """
+    from pyspark.sql import Window
+
+    nonempty = versions.filter(F.col("dw_end_date") >= F.col("dw_start_date")).select(
+        "product_id", "dw_start_date", "dw_end_date", "product_price"
+    )
+    opens = nonempty.select("product_id", F.col("dw_start_date").alias("day"), F.lit(1).alias("kind"), "product_price")
+    closes = nonempty.select(
+        "product_id", F.date_add("dw_end_date", 1).alias("day"), F.lit(0).alias("kind"), F.lit(None).cast(versions.schema["product_price"].dataType).alias("product_price")
+    )
+    w = Window.partitionBy("product_id").orderBy("day", "kind", "product_price").rowsBetween(Window.unboundedPreceding, 0)
+    events = opens.unionByName(closes).select(
+        "kind",
+        F.sum(F.col("kind")).over(w).alias("opened"),
+        F.sum(1 - F.col("kind")).over(w).alias("closed"),
+    )
+    overlaps = events.filter(F.col("kind") == 1).agg(
+        F.coalesce(F.sum(F.col("opened") - 1 - F.col("closed")), F.lit(0)).cast("long").alias("overlap_pairs")
+    )
+    seq = Window.partitionBy("product_id").orderBy("dw_start_date", "product_price")
+    gaps = (
+        nonempty.withColumn("__prev_end", F.lag("dw_end_date").over(seq))
+        .agg(F.count(F.when(F.col("dw_start_date") > F.date_add("__prev_end", 1), 1)).cast("long").alias("gap_pairs"))
+    )
+    totals = versions.agg(
+        F.count(F.lit(1)).alias("version_count"),
+        F.count_distinct("product_id").alias("product_count"),
+        F.count(F.when(F.col("dw_end_date") < F.col("dw_start_date"), 1)).cast("long").alias("empty_versions"),
+    )
+    # Three single-row aggregates side by side.
+    return totals.crossJoin(overlaps).crossJoin(gaps)
+
+
+def price_change_summary(versions: DataFrame) -> DataFrame:
+    """Per category: sold products, versions, and products with more than one version."""
+    per_product = versions.groupBy("product_category_name", "product_id").agg(F.count(F.lit(1)).alias("__v"))
+    return per_product.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("__v").cast("long").alias("versions"),
+        F.count(F.when(F.col("__v") > 1, 1)).cast("long").alias("changed_products"),
+    )
+
+
+def price_version_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return version_audit(product_versions(clean_tables(spark, source_dir)))
+
+
+def price_change_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return price_change_summary(product_versions(clean_tables(spark, source_dir)))
