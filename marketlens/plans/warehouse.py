@@ -149,10 +149,14 @@ def warehouse_register(spark: SparkSession, source_dir: str, root: str | None =
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """True when a completed table is at ``path`` (Spark writes ``_SUCCESS`` last)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
 
 
 def star_schema_build(spark: SparkSession, source_dir: str, root: str | None = None, database: str = DEFAULT_DATABASE) -> DataFrame:
