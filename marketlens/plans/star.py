@@ -57,8 +57,12 @@ def product_versions(clean: CleanTables) -> DataFrame:
 
 
 def dim_product(versions: DataFrame, plan: RankPlan = DEFAULT_PLAN) -> DataFrame:
-    """Warehouse product dimension: dense ``product_key`` by (product, start, price), price as double."""
-    keyed = with_global_rank(versions, list(VERSION_KEY), "product_key", plan)
+    """Warehouse product dimension: dense ``product_key`` by (product, start, price), price as double.
+
+    The versions are checkpointed first: the rank reads them for its count,
+    sample and bucket sizes, and the history should be computed once.
+    """
+    keyed = with_global_rank(versions.checkpoint(eager=True), list(VERSION_KEY), "product_key", plan)
     return keyed.select(
         "product_key",
         "product_id",
@@ -78,8 +82,11 @@ def person_dimension(clean: CleanTables, plan: RankPlan = DEFAULT_PLAN) -> DataF
 
 
 def dim_customer(people: DataFrame, plan: RankPlan = DEFAULT_PLAN) -> DataFrame:
-    """Warehouse customer dimension: dense ``cust_key`` in person-id order."""
-    keyed = with_global_rank(people, ["customer_unique_id"], "cust_key", plan)
+    """Warehouse customer dimension: dense ``cust_key`` in person-id order.
+
+    Scored people are checkpointed before the rank reads them several times.
+    """
+    keyed = with_global_rank(people.checkpoint(eager=True), ["customer_unique_id"], "cust_key", plan)
     return keyed.select(
         F.col("cust_key").cast("int").alias("cust_key"),
         "customer_unique_id",

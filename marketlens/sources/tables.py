@@ -27,6 +27,10 @@ class RawTables:
     """Lazy access to the five source tables of one folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
+        from marketlens.session import ensure_checkpoint_dir
+
+        # Jobs cut lineage with checkpoints; make sure the session has a folder for them.
+        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.source_dir = source_dir
 
