@@ -1,147 +1,68 @@
 """Exact global ranks without funnelling all rows through one task.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to a single
-partition.  Instead rows are cut into buckets by sampled boundaries on the
-*full* sort key (tie-breaks included), each bucket numbers its rows with
-``row_number``, and a running total of bucket sizes (one row per bucket, so
-its size is bounded by the bucket count) is broadcast and added.  Boundaries
-are frozen as literals, so re-evaluating the plan puts every row in the same
-bucket, and the resulting rank does not depend on which boundaries the sample
-gave: it equals ``row_number() OVER (ORDER BY key)`` whenever the key is unique.
+partition.  Instead the rows are range-partitioned on the *full* sort key
+(tie-breaks included) and sorted inside each partition, which puts the whole
+table in order.  Each row then notes its partition and its place there, the
+result is written once, and the running total of partition sizes is added.
+The number of partitions follows ``spark.sql.shuffle.partitions``, so no task
+grows with the data as long as that setting does.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import asc_nulls_last, col, nulls_last_key
+from marketlens.functions.columns import asc_nulls_last, col
+from marketlens.session import written
 
-BUCKET = "__rank_bucket"
+PLACE = "__rank_place"
+PART = "__rank_part"
 OFFSET = "__rank_offset"
+# monotonically_increasing_id() holds the partition above bit 33 and the row's place below it.
+PLACE_BITS = 33
 
 
-@dataclass(frozen=True)
-class RankPlan:
-    """How rows are cut into rank buckets.
+def with_global_rank(df: DataFrame, order: Sequence, rank_col: str, total_col: str | None = None) -> DataFrame:
+    """Add the 1-based position of each row in ``ORDER BY order ASC NULLS LAST``.
 
-    Bucket count grows with the data (``rows_per_bucket``) up to
-    ``max_buckets``; the boundary sample holds about ``samples_per_bucket``
-    keys per bucket, so what reaches the driver is bounded by
-    ``max_buckets * samples_per_bucket`` small keys.
-    """
-
-    rows_per_bucket: int = 2_000_000
-    min_buckets: int = 8
-    max_buckets: int = 512
-    samples_per_bucket: int = 40
-
-
-DEFAULT_PLAN = RankPlan()
-
-
-def _sort_tuple(row, n_cols: int):
-    # Same order as nulls_last_key: (is_null, value) per column.
-    return tuple((row[i] is None, row[i] if row[i] is not None else 0) for i in range(n_cols))
-
-
-def _boundary_literal(row, types: Sequence[str]) -> Column:
-    return nulls_last_key([F.lit(row[i]).cast(t) for i, t in enumerate(types)])
-
-
-def _bucket_expr(key: Column, boundaries: list[Column]) -> Column:
-    """Balanced comparison tree: log2(k) struct comparisons per row, not k."""
-
-    def build(lo: int, hi: int) -> Column:
-        # bucket index in [lo, hi]; boundaries[i] starts bucket i + 1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < boundaries[mid - 1], build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(boundaries))
-
-
-def _bucket_count(n: int, plan: RankPlan) -> int:
-    by_size = math.ceil(n / plan.rows_per_bucket)
-    floor = min(plan.min_buckets, max(1, n // plan.samples_per_bucket))
-    return max(1, min(plan.max_buckets, max(by_size, floor)))
-
-
-def rank_bucket(base: DataFrame, order: Sequence, n: int, plan: RankPlan = DEFAULT_PLAN, seed: int = 17) -> Column:
-    """Bucket expression for ``order`` with boundaries sampled from ``base`` and frozen as literals."""
-    order_cols = [col(c) for c in order]
-    key = nulls_last_key(order_cols)
-    buckets = _bucket_count(n, plan)
-    if buckets <= 1:
-        return F.lit(0)
-    wanted = buckets * plan.samples_per_bucket
-    fraction = min(1.0, 2.0 * wanted / max(n, 1))
-    key_frame = base.select(*[c.alias(f"k{i}") for i, c in enumerate(order_cols)])
-    types = [f.dataType.simpleString() for f in key_frame.schema.fields]
-    sample = key_frame.sample(fraction=fraction, seed=seed).limit(4 * wanted).collect()
-    sample.sort(key=lambda r: _sort_tuple(r, len(types)))
-    chosen = []
-    for b in range(1, buckets):
-        if not sample:
-            break
-        row = sample[min(len(sample) - 1, (b * len(sample)) // buckets)]
-        if not chosen or _sort_tuple(row, len(types)) > _sort_tuple(chosen[-1], len(types)):
-            chosen.append(row)
-    return _bucket_expr(key, [_boundary_literal(r, types) for r in chosen]) if chosen else F.lit(0)
-
-
-def with_global_ranks(
-    df: DataFrame,
-    ranks: dict[str, Sequence],
-    plan: RankPlan = DEFAULT_PLAN,
-    total_col: str | None = None,
-) -> DataFrame:
-    """Add one column per entry of ``ranks``: the 1-based position in ``ORDER BY key ASC NULLS LAST``.
-
-    Rows equal on a whole key get consecutive ranks in an unspecified order,
+    Rows equal on the whole key get consecutive ranks in an unspecified order,
     so pass a unique key when ranks must repeat exactly.  ``df`` is evaluated
-    once for the count, once per sample and once per bucket-size table, so
-    pass a materialised frame (checkpoint or written table) when it is costly.
+    twice, once to sample the partition boundaries and once to sort.
     ``total_col`` optionally carries the row count, for tiles.
     """
-    n = df.count()
+    keys = asc_nulls_last([col(c) for c in order])
+    placed = written(
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(PLACE, F.monotonically_increasing_id()),
+        "rank",
+    )
+    part = F.shiftright(PLACE, PLACE_BITS)
+    # One row per partition: small enough to broadcast and to add up in one task.
+    sizes = placed.groupBy(part.alias(PART)).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = [F.sum("__n").over(everything).alias(total_col)] if total_col else []
+    offsets = sizes.select(PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(OFFSET), *totals)
+    place = F.col(PLACE).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (
+        placed.withColumn(PART, part)
+        .join(F.broadcast(offsets), PART)
+        .withColumn(rank_col, F.col(OFFSET) + place + 1)
+        .drop(PART, OFFSET, PLACE)
+    )
+
+
+def with_global_ranks(df: DataFrame, ranks: dict[str, Sequence], total_col: str | None = None) -> DataFrame:
+    """One rank column per entry of ``ranks``; the rows are sorted once for each."""
     out = df
     for i, (rank_col, order) in enumerate(ranks.items()):
-        order_cols = [col(c) for c in order]
-        bucket = rank_bucket(df, order_cols, n, plan, seed=17 + i)
-        b, off = f"{BUCKET}{i}", f"{OFFSET}{i}"
-        # One row per bucket: at most plan.max_buckets rows, so broadcasting it is safe.
-        sizes = df.select(bucket.alias(b)).groupBy(b).agg(F.count(F.lit(1)).alias("__n"))
-        running = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(b, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(off))
-        within = Window.partitionBy(b).orderBy(*asc_nulls_last(order_cols))
-        out = (
-            out.withColumn(b, bucket)
-            .join(F.broadcast(offsets), b)
-            .withColumn(rank_col, (F.col(off) + F.row_number().over(within)).cast("long"))
-            .drop(b, off)
-        )
-    if total_col:
-        out = out.withColumn(total_col, F.lit(n).cast("long"))
+        out = with_global_rank(out, order, rank_col, total_col if i == 0 else None)
     return out
 
 
-def with_global_rank(
-    df: DataFrame,
-    order: Sequence,
-    rank_col: str,
-    plan: RankPlan = DEFAULT_PLAN,
-    total_col: str | None = None,
-) -> DataFrame:
-    """Single-key form of ``with_global_ranks``."""
-    return with_global_ranks(df, {rank_col: order}, plan, total_col)
-
-
 def ntile_of_rank(rank, total, tiles: int = 5) -> Column:
     """``NTILE(tiles)`` from a 1-based rank among ``total`` rows.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import DEFAULT_PLAN, RankPlan, with_global_rank
+from marketlens.operators.ranking import with_global_rank
 from marketlens.operators.scd import OPEN_END, scd2_versions
 from marketlens.plans.cleaning import CleanTables
 from marketlens.plans.star import PRODUCT_ATTRIBUTES, fact_sales, price_observations, sales_rows
@@ -17,7 +17,6 @@ def merge_product_dimension(
     existing: DataFrame,
     observations: DataFrame,
     products: DataFrame,
-    plan: RankPlan = DEFAULT_PLAN,
 ) -> DataFrame:
     """Merge ``(product_id, price_date, product_price)`` observations into a product dimension.
 
@@ -57,7 +56,6 @@ def merge_product_dimension(
         carried.filter(F.col("product_key").isNull()).drop("product_key"),
         ["product_id", "dw_start_date", "product_price"],
         "__rank",
-        plan,
     ).crossJoin(F.broadcast(top)).withColumn("product_key", F.col("__top") + F.col("__rank")).drop("__top", "__rank")
     updated = carried.filter(F.col("product_key").isNotNull()).unionByName(new_versions)
     attrs = products.select("product_id", *PRODUCT_ATTRIBUTES)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import DEFAULT_PLAN, RankPlan, ntile_of_rank, with_global_ranks
+from marketlens.operators.ranking import ntile_of_rank, with_global_ranks
 from marketlens.plans.cleaning import CleanTables, clean_tables
 
 # Segment rules: (label, allowed recency scores, allowed frequency scores).
@@ -80,16 +80,11 @@ def segment_of(recency_score: Column, frequency_score: Column) -> Column:
     return expr.otherwise(F.lit(DEFAULT_SEGMENT))
 
 
-def rfm_scores(metrics: DataFrame, tiles: int = 5, plan: RankPlan = DEFAULT_PLAN) -> DataFrame:
-    """Quintile scores per metric (ties by person id) and the three-digit ``RFM_SCORE``.
-
-    ``metrics`` is evaluated once per rank, so callers pass a materialised frame
-    (see ``scored_people``).
-    """
+def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
+    """Quintile scores per metric (ties by person id) and the three-digit ``RFM_SCORE``."""
     scored = with_global_ranks(
         metrics,
         {f"__{m}_rank": [m, "customer_unique_id"] for m in ("recency", "frequency", "monetary")},
-        plan,
         total_col="__n",
     )
     for m in ("recency", "frequency", "monetary"):
@@ -123,18 +118,11 @@ def home_location(customers: DataFrame) -> DataFrame:
     ).select("customer_unique_id", "__home.customer_city", "__home.customer_state")
 
 
-def scored_people(clean: CleanTables, plan: RankPlan = DEFAULT_PLAN, materialise: bool = True) -> DataFrame:
-    """RFM metrics, scores and segment per person.
-
-    The metrics are checkpointed to the shared checkpoint folder before the
-    three ranks read them, which cuts the lineage back to the raw tables and
-    keeps the work from being repeated per rank.
-    """
+def scored_people(clean: CleanTables) -> DataFrame:
+    """RFM metrics, scores and segment per person."""
     valid = valid_orders(clean.customers, clean.orders)
     metrics = rfm_metrics(valid, order_spend(valid, clean.payments))
-    if materialise:
-        metrics = metrics.checkpoint(eager=True)
-    return with_segments(rfm_scores(metrics, plan=plan))
+    return with_segments(rfm_scores(metrics))
 
 
 # ---- jobs ----------------------------------------------------------------------------

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import date_key
 from marketlens.operators.asof import version_on_day
-from marketlens.operators.ranking import DEFAULT_PLAN, RankPlan, with_global_rank
+from marketlens.operators.ranking import with_global_rank
 from marketlens.operators.scd import scd2_versions
 from marketlens.plans.cleaning import CleanTables, clean_tables
 from marketlens.plans.rfm import home_location, scored_people
+from marketlens.session import written
 
 PRODUCT_ATTRIBUTES = (
     "product_category_name",
@@ -56,13 +57,9 @@ def product_versions(clean: CleanTables) -> DataFrame:
     return versions.join(attrs, "product_id", "left")
 
 
-def dim_product(versions: DataFrame, plan: RankPlan = DEFAULT_PLAN) -> DataFrame:
-    """Warehouse product dimension: dense ``product_key`` by (product, start, price), price as double.
-
-    The versions are checkpointed first: the rank reads them for its count,
-    sample and bucket sizes, and the history should be computed once.
-    """
-    keyed = with_global_rank(versions.checkpoint(eager=True), list(VERSION_KEY), "product_key", plan)
+def dim_product(versions: DataFrame) -> DataFrame:
+    """Warehouse product dimension: dense ``product_key`` by (product, start, price), price as double."""
+    keyed = with_global_rank(versions, list(VERSION_KEY), "product_key")
     return keyed.select(
         "product_key",
         "product_id",
@@ -75,18 +72,15 @@ def dim_product(versions: DataFrame, plan: RankPlan = DEFAULT_PLAN) -> DataFrame
 
 # ---- people --------------------------------------------------------------------------
 
-def person_dimension(clean: CleanTables, plan: RankPlan = DEFAULT_PLAN) -> DataFrame:
+def person_dimension(clean: CleanTables) -> DataFrame:
     """Scored people with home location (natural key ``customer_unique_id``, no surrogate)."""
-    people = scored_people(clean, plan)
+    people = scored_people(clean)
     return people.join(home_location(clean.customers), "customer_unique_id")
 
 
-def dim_customer(people: DataFrame, plan: RankPlan = DEFAULT_PLAN) -> DataFrame:
-    """Warehouse customer dimension: dense ``cust_key`` in person-id order.
-
-    Scored people are checkpointed before the rank reads them several times.
-    """
-    keyed = with_global_rank(people.checkpoint(eager=True), ["customer_unique_id"], "cust_key", plan)
+def dim_customer(people: DataFrame) -> DataFrame:
+    """Warehouse customer dimension: dense ``cust_key`` in person-id order."""
+    keyed = with_global_rank(people, ["customer_unique_id"], "cust_key")
     return keyed.select(
         F.col("cust_key").cast("int").alias("cust_key"),
         "customer_unique_id",
@@ -170,10 +164,10 @@ def sales_rows(
     return version_on_day(lines, versions, "product_id", "purchase_date", version_cols)
 
 
-def fact_sales(rows: DataFrame, plan: RankPlan = DEFAULT_PLAN) -> DataFrame:
+def fact_sales(rows: DataFrame) -> DataFrame:
     """Warehouse fact from keyed sales rows (needing ``cust_key`` and ``product_key``)."""
     keyed = with_global_rank(
-        rows, ["order_id", "order_item_id", "payment_value", "payment_type"], "sales_key", plan
+        rows, ["order_id", "order_item_id", "payment_value", "payment_type"], "sales_key"
     )
     return keyed.select(
         "sales_key",
@@ -201,22 +195,22 @@ class Star:
     fact_sales: DataFrame
 
 
-def build_star(clean: CleanTables, plan: RankPlan = DEFAULT_PLAN) -> Star:
+def build_star(clean: CleanTables) -> Star:
     """Dimensions with surrogate keys and the keyed fact.
 
-    Dimensions are checkpointed before the fact reads them so their keys are
-    computed once and the fact's own rank re-reads stable inputs.
+    Dimensions are written before the fact reads them so their keys are
+    computed once.
     """
-    products = dim_product(product_versions(clean), plan).checkpoint(eager=True)
-    customers = dim_customer(person_dimension(clean, plan), plan).checkpoint(eager=True)
+    products = written(dim_product(product_versions(clean)), "dim_product")
+    customers = written(dim_customer(person_dimension(clean)), "dim_customer")
     rows = sales_rows(
         clean,
         customers,
         products.select("product_key", "product_id", "product_price", "dw_start_date", "dw_end_date"),
         person_cols=["cust_key"],
         version_cols=["product_key"],
-    ).checkpoint(eager=True)
-    return Star(products, customers, calendar(clean.orders), fact_sales(rows, plan))
+    )
+    return Star(products, customers, calendar(clean.orders), fact_sales(rows))
 
 
 # ---- jobs (lazy results; the *_build jobs in ``warehouse`` write them) ------------------
@@ -226,10 +220,10 @@ def price_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_history(c.items, c.orders).select("product_id", "product_price", "dw_start_date", "dw_end_date")
 
 
-def sales_star(spark: SparkSession, source_dir: str, plan: RankPlan = DEFAULT_PLAN) -> DataFrame:
+def sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural-key sales rows with segment, state, category and version price, for reports."""
     clean = clean_tables(spark, source_dir)
-    people = person_dimension(clean, plan)
+    people = person_dimension(clean)
     return sales_rows(clean, people, product_versions(clean))
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time, and skewed join partitions are split.
@@ -71,3 +71,15 @@ def work_folder(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path under the shared root; ``fresh`` adds a unique suffix for one run."""
     base = "/".join([shared_root(spark), "marketlens", *parts])
     return f"{base}-{uuid.uuid4().hex[:12]}" if fresh else base
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared root and read back.
+
+    Cuts lineage like a checkpoint, but evaluates the plan once, keeps column
+    statistics for the next plan, and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name, fresh=True)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.asof import version_on_day
 from marketlens.operators.dedupe import first_per_key
-from marketlens.operators.ranking import RankPlan, ntile_of_rank, with_global_ranks
+from marketlens.operators.ranking import ntile_of_rank, with_global_ranks
 from marketlens.operators.scd import scd2_versions
 from marketlens.plans.rfm import SEGMENT_RULES, segment_of
 from marketlens.plans.star import version_audit
 
-SMALL_BUCKETS = RankPlan(rows_per_bucket=7, min_buckets=4, max_buckets=16, samples_per_bucket=5)
-
 
 def test_global_rank_equals_row_number_and_ntile(spark):
     rnd = random.Random(3)
     rows = [(f"k{i:03d}", rnd.choice([None, 1, 2, 2, 3]), rnd.choice([None, "a", "b"])) for i in range(97)]
     df = spark.createDataFrame(rows, "id string, v int, s string").repartition(5)
-    ranked = with_global_ranks(df, {"r1": ["v", "id"], "r2": ["s", "v", "id"]}, SMALL_BUCKETS, total_col="n")
+    ranked = with_global_ranks(df, {"r1": ["v", "id"], "r2": ["s", "v", "id"]}, total_col="n")
     ranked = ranked.withColumn("t", ntile_of_rank("r1", "n", 5))
     w1 = Window.orderBy(F.col("v").asc_nulls_last(), "id")
     w2 = Window.orderBy(F.col("s").asc_nulls_last(), F.col("v").asc_nulls_last(), "id")
