@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import column_bytes, read_documents, slices, words_of
+from marketlens.llm.text import column_bytes, read_documents, slices, window_codes, words_of
 from marketlens.session import written
 
 MIN_WORDS = 20
@@ -31,9 +31,6 @@ MIN_LINE_SHARE = 0.1
 #: A document is rejected when boilerplate lines hold more than this share of its words.
 MAX_LOST_SHARE = 0.5
 
-_FACTORS = np.random.default_rng(8).integers(1, 2**63, REPEAT_WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
 def repeated_words(words: list[bytes]) -> int:
     """Words that lie in a window of eight words found at least twice, the first occurrence included."""
     n = len(words) - REPEAT_WINDOW + 1
@@ -43,9 +40,7 @@ def repeated_words(words: list[bytes]) -> int:
     codes = np.array([numbers.setdefault(w, len(numbers) + 1) for w in words], dtype=np.uint64)
     if len(numbers) == len(words):
         return 0
-    windows = np.zeros(n, dtype=np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        windows += codes[i : i + n] * factor
+    windows = window_codes(codes, REPEAT_WINDOW)
     order = np.argsort(windows, kind="stable")
     same = windows[order][1:] == windows[order][:-1]
     found = np.zeros(n, dtype=bool)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +42,43 @@ def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
     column = batch.column(batch.schema.get_field_index(name))
     wide = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
     return [value or b"" for value in column.cast(wide).to_pylist()]
+
+
+class WordCodes(dict):
+    """64-bit hashes of words, remembered while there are fewer than ``limit`` of them."""
+
+    def __init__(self, limit: int = 1_000_000):
+        super().__init__()
+        self.limit = limit
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        code = self[word] = xxhash.xxh3_64_intdigest(word)
+        return code
+
+    def array(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers, one to one."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def odd_factors(count: int, seed: int) -> np.ndarray:
+    """Odd 64-bit multipliers for hashing."""
+    return np.random.default_rng(seed).integers(0, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def window_codes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` word codes."""
+    n = max(0, len(codes) - size + 1)
+    out = np.zeros(n, dtype=np.uint64)
+    if not n:
+        return out
+    for i, factor in enumerate(odd_factors(size, size)):
+        out += codes[i : i + n] * factor
+    return mixed(out)
