@@ -46,18 +46,20 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = docs.drop(*added)
     heavy = _heavy_contents(docs, id_col, text_col, ranges)
     digest = F.sha2(fold_ascii(F.col(text_col)), 256)
-    chunk = F.pmod(F.xxhash64(id_col), F.lit(ranges)) if heavy else F.lit(0).cast("long")
+    chunk = F.when(digest.isin(heavy), F.pmod(F.xxhash64(id_col), F.lit(ranges))).otherwise(0)
+    # A constant chunk would hide from Spark that the ranges already hold equal texts together.
+    range_key = ["__head", "text_sha256", "__chunk"] if heavy else ["__head", "text_sha256"]
 
     def chunks_sorted(rows: DataFrame) -> DataFrame:
         keyed = (
             rows.withColumn("__head", F.left(fold_ascii(F.col(text_col)), F.lit(HEAD_CHARS)))
             .withColumn("text_sha256", digest)
-            .withColumn("__chunk", F.when(F.col("text_sha256").isin(heavy), chunk).otherwise(0) if heavy else chunk)
-            .repartitionByRange("__head", "text_sha256", "__chunk")
+            .withColumn("__chunk", chunk)
+            .repartitionByRange(*range_key)
             .withColumn("__content", fold_ascii(F.col(text_col)))
         )
         # The full content is part of the key: after the sort, each row is compared with the one before it.
-        copies = Window.partitionBy("__head", "text_sha256", "__chunk", "__content").orderBy(F.col(id_col).desc_nulls_last())
+        copies = Window.partitionBy(*range_key, "__content").orderBy(F.col(id_col).desc_nulls_last())
         whole = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return keyed.select(
             *rows.columns,
