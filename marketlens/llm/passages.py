@@ -224,7 +224,7 @@ def chain_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     found = texts.mapInArrow(_seed_rows, f"id {kind}, seed long, place int")
     first = found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
     shared = written(first.filter("first.id < last").select("seed", "first"), "shared_seeds")
-    matches = found.join(shared, "seed").select("id", F.col("first.id").alias("first"), "place", F.col("first.place").alias("first_place"))
+    matches = found.join(shared.hint("merge"), "seed").select("id", F.col("first.id").alias("first"), "place", F.col("first.place").alias("first_place"))
     order = ["id", "first", "place", "first_place"]
     chained = (
         matches.filter("id > first")
@@ -244,7 +244,8 @@ def chain_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         )
 
     cuts = (
-        texts.join(side("id", "xs", 0).unionByName(side("first", "ys", 1)), "id")
+        # Chains grow with the corpus, so they are never sent to all tasks.
+        texts.join(side("id", "xs", 0).unionByName(side("first", "ys", 1)).hint("merge"), "id")
         .select("text", "low", "high", "chain", "side")
         .mapInArrow(_cut, "chain long, side int, start int, words binary")
     )
