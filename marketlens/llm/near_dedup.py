@@ -151,7 +151,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     blocks = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
     members = family.join(blocks, "component").withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
     block_pairs = (
-        texts.join(members, "id")
+        # Members grow with the corpus, so they are never sent to all tasks.
+        texts.join(members.hint("merge"), "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "text", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
