@@ -34,11 +34,18 @@ MIN_EQUAL = 0.8
 def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the kept seeds: each is the smallest in some run of ``SEED_SPACING``."""
     found = window_codes(codes, SEED_WORDS)
-    if len(found) <= SEED_SPACING:
-        places = np.array([int(found.argmin())] if len(found) else [], dtype=np.int64)
-    else:
-        runs = np.lib.stride_tricks.sliding_window_view(found, SEED_SPACING)
-        places = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
+    if not len(found):
+        return found, np.zeros(0, dtype=np.int64)
+    # The place in the low bits makes the first of equal seeds the smallest, and names it.
+    low = np.uint64(24)
+    least = (found >> low << low) | np.arange(len(found), dtype=np.uint64)
+    size = 1
+    while size < min(SEED_SPACING, len(found)):
+        step = min(size, min(SEED_SPACING, len(found)) - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    places = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
+    places = places[np.append(True, places[1:] != places[:-1])]
     return found[places], places
 
 
@@ -79,30 +86,41 @@ class PrefixBest:
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
-    """Matches (x[i], y[i]), sorted by x and then y, as ordered chains; best chains first, each match in one."""
-    ranks = np.unique(y, return_inverse=True)[1].tolist()
-    tree = PrefixBest(max(ranks, default=0) + 1)
-    xs, ys = x.tolist(), y.tolist()
+    """Matches (x[i], y[i]), sorted by x and then y, as ordered chains; best chains first, each match in one.
+
+    Matches that follow each other at equal distances in both texts stay
+    together, and only the first and last of such a run are named.
+    """
+    if not len(x):
+        return []
+    runs_on = (np.diff(x) == np.diff(y)) & (np.diff(x) <= MAX_GAP) & (np.diff(x) > 0)
+    opens, ends = np.append(True, ~runs_on), np.append(~runs_on, True)
+    kept = np.flatnonzero(opens | ends)
+    gained = np.where(opens[kept], 0, np.diff(kept, prepend=0)).tolist()
+    xs, ys = x[kept].tolist(), y[kept].tolist()
+    ranks = np.unique(ys, return_inverse=True)[1].tolist()
+    tree = PrefixBest(max(ranks) + 1)
     scores, before = [], []
     waiting = 0
     for i in range(len(xs)):
+        if gained[i]:
+            scores.append(scores[-1] + gained[i])
+            before.append(i - 1)
+            continue
         while xs[waiting] < xs[i]:  # a chain moves forward in both texts
             tree.add(ranks[waiting], (scores[waiting] + GAP_COST * (xs[waiting] + ys[waiting]), waiting))
             waiting += 1
         score, j = tree.upto(ranks[i])
         score -= GAP_COST * (xs[i] + ys[i])
-        if j >= 0 and score > 0 and xs[i] - xs[j] <= MAX_GAP and ys[i] - ys[j] <= MAX_GAP:
-            scores.append(score + 1)
-            before.append(j)
-        else:
-            scores.append(1.0)
-            before.append(-1)
+        goes_on = j >= 0 and score > 0 and xs[i] - xs[j] <= MAX_GAP and ys[i] - ys[j] <= MAX_GAP
+        scores.append(score + 1 if goes_on else 1.0)
+        before.append(j if goes_on else -1)
     used, out = [False] * len(xs), []
     for i in sorted(range(len(xs)), key=lambda i: (-scores[i], i)):
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
-            chain.append(i)
+            chain.append(int(kept[i]))
             i = before[i]
         if chain:
             out.append(chain[::-1])
@@ -153,9 +171,9 @@ def _starts(*columns: pa.Array) -> np.ndarray:
 
 
 def equal_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence; one row of the table is kept at a time."""
-    if len(a) == len(b) and (a == b).all():
-        return len(a)
+    """Equal words of two stretches: place by place if most agree so, else their longest common subsequence."""
+    if len(a) == len(b) and (same := int((a == b).sum())) >= MIN_EQUAL * len(a):
+        return same
     row = np.zeros(len(b) + 1, dtype=np.int32)
     for word in a:
         row[1:] = np.maximum(row[1:], np.where(b == word, row[:-1] + 1, 0))
@@ -186,21 +204,19 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word codes of the stretch that a chain covers in one document, with a flank on either side."""
+    """Word codes of the stretches that chains cover in a document, with a flank on either side."""
     codes = WordCodes()
     for batch in slices(batches):
-        starts, words = [], []
-        previous, split = None, []
-        for text, low, high in zip(column_bytes(batch, "text"), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            if text != previous:
-                previous, split = text, words_of(text.lower())
-            start = max(0, low - FLANK_WORDS)
-            starts.append(start)
-            words.append(codes.array(split[start : high + SEED_WORDS + FLANK_WORDS]).astype("<u4").tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(3), batch.column(4), pa.array(starts, pa.int32()), pa.array(words, pa.binary())],
-            ["chain", "side", "start", "words"],
-        )
+        out: list[tuple] = []
+        for text, wanted in zip(column_bytes(batch, "text"), batch.column(1).to_pylist()):
+            words = codes.array(words_of(text.lower())).astype("<u4")
+            for cut in wanted:
+                start = max(0, cut["low"] - FLANK_WORDS)
+                stretch = words[start : cut["high"] + SEED_WORDS + FLANK_WORDS]
+                out.append((cut["chain"], cut["side"], start, stretch.tobytes()))
+        columns = list(zip(*out)) if out else [[]] * 4
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["chain", "side", "start", "words"])
 
 
 def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,18 +251,15 @@ def chain_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     chained = written(chained.withColumn("chain", F.monotonically_increasing_id()), "chains")
 
     def side(owner: str, places: str, number: int) -> DataFrame:
-        return chained.select(
-            F.col(owner).alias("id"),
-            F.array_min(places).alias("low"),
-            F.array_max(places).alias("high"),
-            "chain",
-            F.lit(number).alias("side"),
-        )
+        cut = F.struct(F.array_min(places).alias("low"), F.array_max(places).alias("high"), "chain", F.lit(number).alias("side"))
+        return chained.select(F.col(owner).alias("id"), F.shiftright("chain", 33).alias("part"), cut.alias("cut"))
 
+    # A text is sent once for all its chains of one part of the table, so a hot text's list stays as short as a part.
+    wanted = side("id", "xs", 0).unionByName(side("first", "ys", 1)).groupBy("id", "part").agg(F.collect_list("cut").alias("cuts"))
     cuts = (
         # Chains grow with the corpus, so they are never sent to all tasks.
-        texts.join(side("id", "xs", 0).unionByName(side("first", "ys", 1)).hint("merge"), "id")
-        .select("text", "low", "high", "chain", "side")
+        texts.join(wanted.hint("merge"), "id")
+        .select("text", "cuts")
         .mapInArrow(_cut, "chain long, side int, start int, words binary")
     )
     both = cuts.groupBy("chain").agg(
