@@ -39,6 +39,8 @@ FURNITURE_NAMES = frozenset(
 )
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 ARTICLE = frozenset(("article", "main"))
+#: Subtrees of these are never template: they hold single words, or the page's own text.
+UNHASHED = INLINE | ARTICLE | {"html", "body"}
 #: A start tag closes these open elements, as their end tags may be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BREAK = "\n"
@@ -96,7 +98,7 @@ class PageText(HTMLParser):
     def _close(self, at: int) -> None:
         while len(self.open) > at:
             tag, start, unwanted = self.open.pop()
-            if self.hashing and tag not in INLINE and not unwanted:
+            if self.hashing and tag not in UNHASHED and not unwanted:
                 text = " ".join("".join(self.pieces[start:]).split())
                 if text:
                     subtree = xxhash.xxh3_64_intdigest(f"{tag} {text}") - 2**63

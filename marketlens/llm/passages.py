@@ -237,7 +237,8 @@ def chain_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Aligned stretches between documents and the first occurrence of what they share."""
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(_seed_rows, f"id {kind}, seed long, place int")
+    # Seeds are small beside the texts and read twice.
+    found = written(texts.mapInArrow(_seed_rows, f"id {kind}, seed long, place int"), "seeds")
     first = found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
     shared = written(first.filter("first.id < last").select("seed", "first"), "shared_seeds")
     matches = found.join(shared.hint("merge"), "seed").select("id", F.col("first.id").alias("first"), "place", F.col("first.place").alias("first_place"))
