@@ -13,11 +13,14 @@ filters prune the fact's partition folders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans.cleaning import CleanTables, clean_tables
-from marketlens.plans.star import person_dimension, product_versions, sales_rows
+from marketlens.plans.rfm import paying_people
+from marketlens.plans.star import located_people, person_dimension, product_versions, sales_lines, sales_rows
 from marketlens.sources.schemas import MONEY
 from marketlens.sources.tables import table_path
 
@@ -40,29 +43,36 @@ ANALYSIS_COLUMNS = (
 )
 
 
-def analysis_from_clean(clean: CleanTables) -> DataFrame:
-    rows = sales_rows(clean, person_dimension(clean), product_versions(clean))
-    return rows.select(
-        "order_id",
-        F.col("customer_unique_id").alias("buyer"),
-        F.struct("product_id", "dw_start_date", "product_price").alias("version"),
-        "product_price",
-        "product_category_name",
-        "Segment",
-        "customer_state",
-        "purchase_date",
-        "order_purchase_timestamp",
-        F.year("purchase_date").alias("order_year"),
-        F.month("purchase_date").alias("order_month"),
-        "order_status",
-        "price",
-        "freight_value",
-        "payment_value",
-    )
+def analysis_from_clean(clean: CleanTables, columns: Sequence[str] = ANALYSIS_COLUMNS) -> DataFrame:
+    """The named columns of the frame, doing only the work that they need.
+
+    People are ranked only for their segment, and price history is looked up
+    only for the version: every sold line has one, so leaving it out keeps all
+    lines.
+    """
+    wanted = set(columns)
+    if "Segment" in wanted:
+        people = person_dimension(clean)
+    else:
+        people = located_people(clean) if "customer_state" in wanted else paying_people(clean)
+    person_cols = [c for c in ("Segment", "customer_state") if c in wanted]
+    if wanted & {"version", "product_price"}:
+        rows = sales_rows(clean, people, product_versions(clean), person_cols)
+    else:
+        rows = sales_lines(clean, people, person_cols)
+        if "product_category_name" in wanted:
+            rows = rows.join(clean.products.select("product_id", "product_category_name"), "product_id", "left")
+    derived = {
+        "buyer": F.col("customer_unique_id"),
+        "version": F.struct("product_id", "dw_start_date", "product_price") if "version" in wanted else None,
+        "order_year": F.year("purchase_date"),
+        "order_month": F.month("purchase_date"),
+    }
+    return rows.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in columns])
 
 
-def analysis_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analysis_from_clean(clean_tables(spark, source_dir))
+def analysis_frame(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return analysis_from_clean(clean_tables(spark, source_dir), columns or ANALYSIS_COLUMNS)
 
 
 def analysis_from_warehouse(spark: SparkSession, warehouse_root: str, orders: DataFrame | None = None) -> DataFrame:

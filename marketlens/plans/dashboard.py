@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import quarter_label
-from marketlens.plans.analysis import analysis_from_clean
+from marketlens.plans.analysis import ANALYSIS_COLUMNS, analysis_from_clean
 from marketlens.plans.cleaning import clean_tables
 from marketlens.plans.rfm import payment_totals
 
@@ -186,45 +186,45 @@ SLICE_MONTHS = (1, 2, 3, 4, 5, 6)
 SLICE_SEGMENTS = ("Champions", "Loyal Customers", "Others")
 
 
-def _frame_and_payments(spark: SparkSession, source_dir: str):
+def _frame_and_payments(spark: SparkSession, source_dir: str, *columns: str):
     clean = clean_tables(spark, source_dir)
-    return analysis_from_clean(clean), clean.payments
+    return analysis_from_clean(clean, columns or ANALYSIS_COLUMNS), clean.payments
 
 
 def total_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return total_revenue(*_frame_and_payments(spark, source_dir))
+    return total_revenue(*_frame_and_payments(spark, source_dir, "order_id", "payment_value"))
 
 
 def buyer_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return buyer_count(_frame_and_payments(spark, source_dir)[0])
+    return buyer_count(_frame_and_payments(spark, source_dir, "buyer")[0])
 
 
 def avg_product_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avg_product_price(_frame_and_payments(spark, source_dir)[0])
+    return avg_product_price(_frame_and_payments(spark, source_dir, "version", "product_price", "product_category_name")[0])
 
 
 def avg_freight_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avg_freight(_frame_and_payments(spark, source_dir)[0])
+    return avg_freight(_frame_and_payments(spark, source_dir, "order_id", "freight_value")[0])
 
 
 def avg_price_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avg_price_by_category(_frame_and_payments(spark, source_dir)[0])
+    return avg_price_by_category(_frame_and_payments(spark, source_dir, "version", "product_price", "product_category_name")[0])
 
 
 def segment_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segment_share(_frame_and_payments(spark, source_dir)[0])
+    return segment_share(_frame_and_payments(spark, source_dir, "buyer", "Segment")[0])
 
 
 def quarterly_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarterly_revenue(*_frame_and_payments(spark, source_dir))
+    return quarterly_revenue(*_frame_and_payments(spark, source_dir, "order_id", "purchase_date", "payment_value"))
 
 
 def customers_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers_by_state(_frame_and_payments(spark, source_dir)[0])
+    return customers_by_state(_frame_and_payments(spark, source_dir, "buyer", "customer_state")[0])
 
 
 def approx_buyers_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_buyers_by_state(_frame_and_payments(spark, source_dir)[0])
+    return approx_buyers_by_state(_frame_and_payments(spark, source_dir, "buyer", "customer_state")[0])
 
 
 def sliced_dashboard_job(
@@ -240,15 +240,15 @@ def sliced_dashboard_job(
 
 
 def segment_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segment_revenue(*_frame_and_payments(spark, source_dir))
+    return segment_revenue(*_frame_and_payments(spark, source_dir, "order_id", "buyer", "Segment"))
 
 
 def monthly_revenue_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_revenue_by_state(*_frame_and_payments(spark, source_dir))
+    return monthly_revenue_by_state(*_frame_and_payments(spark, source_dir, "order_id", "buyer", "customer_state", "order_year", "order_month"))
 
 
 def category_quarterly_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return category_quarterly_sales(_frame_and_payments(spark, source_dir)[0])
+    return category_quarterly_sales(_frame_and_payments(spark, source_dir, "order_id", "purchase_date", "product_category_name", "price")[0])
 
 
 QUINTILES = (0.2, 0.4, 0.6, 0.8)

@@ -2,80 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import with_global_rank
-from marketlens.operators.scd import OPEN_END, scd2_versions
+from marketlens.operators.scd import scd2_versions
 from marketlens.plans.cleaning import CleanTables
-from marketlens.plans.star import PRODUCT_ATTRIBUTES, fact_sales, price_observations, sales_rows
+from marketlens.plans.star import PRODUCT_ATTRIBUTES, fact_rows, sales_rows
 from marketlens.sources.schemas import MONEY
 from marketlens.sources.tables import refresh_fact_partitions
 
 
-def merge_product_dimension(
-    existing: DataFrame,
-    observations: DataFrame,
-    products: DataFrame,
-) -> DataFrame:
-    """Merge ``(product_id, price_date, product_price)`` observations into a product dimension.
+def merge_product_dimension(existing: DataFrame, known: DataFrame, fresh: DataFrame, products: DataFrame) -> DataFrame:
+    """Merge new price observations into a product dimension.
 
-    Only products with new observations are touched.  For each, the open
-    version and the observations dated after its start are re-versioned: the
-    open version keeps its key and may only get an end date, and every new
-    version gets a key above the current maximum.  Observations dated on or
-    before the open version's start count as already merged, so merging the
-    same batch twice changes nothing.  Versions of untouched products and
-    closed versions pass through unchanged.
+    ``known`` holds the ``(product_id, price_date, product_price)`` observations
+    that ``existing`` was built from, ``fresh`` the new ones, which may be dated
+    at any time.  Only products in ``fresh`` get their versions anew, from both
+    tables.  A version that was there before keeps its key, a new one gets a key
+    above the current maximum, and all other rows pass through.  The result
+    equals a rebuild but for the keys, and merging a batch twice changes nothing.
     """
-    opened = existing.filter(F.col("dw_end_date") == F.lit(OPEN_END)).select(
-        "product_id",
-        F.col("dw_start_date").alias("__open_start"),
-        F.col("product_price").cast(MONEY).alias("__open_price"),
-        F.col("product_key").alias("__open_key"),
-    )
-    fresh = (
-        observations.join(opened, "product_id", "left")
-        .filter(F.col("__open_start").isNull() | (F.col("price_date") > F.col("__open_start")))
-        .select("product_id", "price_date", "product_price")
-    )
     touched = fresh.select("product_id").distinct()
-    seeds = opened.join(touched, "product_id", "left_semi").select(
-        "product_id", F.col("__open_start").alias("price_date"), F.col("__open_price").alias("product_price")
-    )
-    versions = scd2_versions(fresh.unionByName(seeds), "product_id", "price_date", "product_price")
-    carried = versions.join(opened, "product_id", "left").withColumn(
-        "product_key",
-        F.when(
-            (F.col("dw_start_date") == F.col("__open_start")) & (F.col("product_price") == F.col("__open_price")),
-            F.col("__open_key"),
-        ),
-    ).drop("__open_start", "__open_price", "__open_key")
+    seen = known.join(touched, "product_id", "left_semi").unionByName(fresh)
+    versions = scd2_versions(seen, "product_id", "price_date", "product_price")
+    keys = existing.select("product_id", "dw_start_date", F.col("product_price").cast(MONEY).alias("product_price"), "product_key")
+    keyed = versions.join(keys, ["product_id", "dw_start_date", "product_price"], "left")
     top = existing.agg(F.coalesce(F.max("product_key"), F.lit(0)).alias("__top"))
-    new_versions = with_global_rank(
-        carried.filter(F.col("product_key").isNull()).drop("product_key"),
-        ["product_id", "dw_start_date", "product_price"],
-        "__rank",
-    ).crossJoin(F.broadcast(top)).withColumn("product_key", F.col("__top") + F.col("__rank")).drop("__top", "__rank")
-    updated = carried.filter(F.col("product_key").isNotNull()).unionByName(new_versions)
-    attrs = products.select("product_id", *PRODUCT_ATTRIBUTES)
-    updated = updated.join(attrs, "product_id", "left").select(
-        "product_key",
-        "product_id",
-        *PRODUCT_ATTRIBUTES,
-        F.col("product_price").cast("double").alias("product_price"),
-        "dw_start_date",
-        "dw_end_date",
-    )
-    replaced = existing.join(
-        touched.join(opened, "product_id").select(F.col("__open_key").alias("product_key")), "product_key", "left_anti"
+    added = with_global_rank(
+        keyed.filter(F.col("product_key").isNull()), ["product_id", "dw_start_date", "product_price"], "__rank"
     )
-    return replaced.unionByName(updated)
-
-
-def merge_new_sales(existing: DataFrame, items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Merge the price observations of new clean lines and orders into ``existing``."""
-    return merge_product_dimension(existing, price_observations(items, orders), products)
+    # ``top`` is one row.
+    added = added.crossJoin(F.broadcast(top)).withColumn("product_key", F.col("__top") + F.col("__rank"))
+    updated = keyed.filter(F.col("product_key").isNotNull()).unionByName(added.drop("__top", "__rank"))
+    attributes = products.select("product_id", *PRODUCT_ATTRIBUTES)
+    updated = updated.join(attributes, "product_id", "left").withColumn("product_price", F.col("product_price").cast("double"))
+    return existing.join(touched, "product_id", "left_anti").unionByName(updated.select(*existing.columns))
 
 
 def refresh_fact_months(
@@ -88,19 +50,19 @@ def refresh_fact_months(
 ) -> DataFrame:
     """Rewrite only the fact partitions (purchase year, month) that ``new_orders`` touch.
 
+    These are the months of their purchase dates, and those where the fact
+    already holds rows of the same orders, which may have moved since.
+
     The touched months are a short list (at most one per calendar month), so
     they are collected and pushed as a filter on the clean orders: only those
     months' lines are joined and keyed.  Rows already in the fact keep their
     ``sales_key``; new rows take keys above the current maximum.  Returns the
     rewritten partitions with their row counts.
     """
-    months = [
-        (r["y"], r["m"])
-        for r in new_orders.select(
-            F.year("order_purchase_timestamp").alias("y"), F.month("order_purchase_timestamp").alias("m")
-        ).distinct().collect()
-        if r["y"] is not None
-    ]
+    current = spark.read.parquet(fact_path)
+    held = current.join(new_orders.select("order_id"), "order_id", "left_semi").select("order_year", "order_month")
+    bought = new_orders.select(F.year("order_purchase_timestamp"), F.month("order_purchase_timestamp"))
+    months = [(y, m) for y, m in bought.union(held).distinct().collect() if y is not None]
     if not months:
         return spark.createDataFrame([], "order_year int, order_month int, row_count long")
     in_months = F.lit(False)
@@ -116,8 +78,7 @@ def refresh_fact_months(
         person_cols=["cust_key"],
         version_cols=["product_key"],
     )
-    rebuilt = fact_sales(rows).drop("sales_key")
-    current = spark.read.parquet(fact_path)
+    rebuilt = fact_rows(rows)
     old = current.filter(
         F.struct("order_year", "order_month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])
     )
@@ -125,9 +86,11 @@ def refresh_fact_months(
 
 
 def _write_refreshed(spark, rebuilt, current, old, fact_path, months):
-    # Existing rows are matched on the columns that identify a fact row's content.
-    match = ["order_id", "product_key", "price", "freight_value", "payment_value", "payment_type"]
-    old_keys = old.select("sales_key", *match).dropDuplicates(match)
+    # Existing rows are matched on their content; equal lines of an order are told apart by a number.
+    content = ["order_id", "product_key", "price", "freight_value", "payment_value", "payment_type"]
+    match = [*content, "__copy"]
+    rebuilt = rebuilt.withColumn("__copy", F.row_number().over(Window.partitionBy(*content).orderBy("cust_key")))
+    old_keys = old.withColumn("__copy", F.row_number().over(Window.partitionBy(*content).orderBy("sales_key"))).select("sales_key", *match)
     keyed = rebuilt.join(old_keys, [rebuilt[c].eqNullSafe(old_keys[c]) for c in match], "left").select(
         old_keys["sales_key"], *[rebuilt[c] for c in rebuilt.columns]
     )

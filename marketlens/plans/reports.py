@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import quarter_label
 from marketlens.plans.analysis import analysis_frame
 from marketlens.plans.cleaning import clean_tables
-from marketlens.plans.star import person_dimension
+from marketlens.plans.star import located_people
 
 
 def total_customers(people: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def status_breakdown(frame: DataFrame) -> DataFrame:
 # ---- jobs ----------------------------------------------------------------------------
 
 def _people(spark: SparkSession, source_dir: str) -> DataFrame:
-    return person_dimension(clean_tables(spark, source_dir))
+    return located_people(clean_tables(spark, source_dir))
 
 
 def total_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,24 +99,24 @@ def top_states_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def total_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return total_orders(analysis_frame(spark, source_dir))
+    return total_orders(analysis_frame(spark, source_dir, "order_id"))
 
 
 def avg_orders_per_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avg_orders_per_customer(analysis_frame(spark, source_dir))
+    return avg_orders_per_customer(analysis_frame(spark, source_dir, "order_id", "buyer"))
 
 
 def quarterly_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarterly_orders(analysis_frame(spark, source_dir))
+    return quarterly_orders(analysis_frame(spark, source_dir, "order_id", "purchase_date"))
 
 
 def top_categories_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_categories(analysis_frame(spark, source_dir))
+    return top_categories(analysis_frame(spark, source_dir, "product_category_name"))
 
 
 def busiest_hours_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return busiest_hours(analysis_frame(spark, source_dir))
+    return busiest_hours(analysis_frame(spark, source_dir, "order_id", "order_purchase_timestamp"))
 
 
 def status_breakdown_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return status_breakdown(analysis_frame(spark, source_dir))
+    return status_breakdown(analysis_frame(spark, source_dir, "order_id", "order_status"))

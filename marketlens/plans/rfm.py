@@ -118,11 +118,15 @@ def home_location(customers: DataFrame) -> DataFrame:
     ).select("customer_unique_id", "__home.customer_city", "__home.customer_state")
 
 
+def paying_people(clean: CleanTables) -> DataFrame:
+    """RFM metrics per person, without scores."""
+    valid = valid_orders(clean.customers, clean.orders)
+    return rfm_metrics(valid, order_spend(valid, clean.payments))
+
+
 def scored_people(clean: CleanTables) -> DataFrame:
     """RFM metrics, scores and segment per person."""
-    valid = valid_orders(clean.customers, clean.orders)
-    metrics = rfm_metrics(valid, order_spend(valid, clean.payments))
-    return with_segments(rfm_scores(metrics))
+    return with_segments(rfm_scores(paying_people(clean)))
 
 
 # ---- jobs ----------------------------------------------------------------------------

@@ -22,7 +22,7 @@ from marketlens.operators.asof import version_on_day
 from marketlens.operators.ranking import with_global_rank
 from marketlens.operators.scd import scd2_versions
 from marketlens.plans.cleaning import CleanTables, clean_tables
-from marketlens.plans.rfm import home_location, scored_people
+from marketlens.plans.rfm import home_location, paying_people, scored_people
 from marketlens.session import written
 
 PRODUCT_ATTRIBUTES = (
@@ -78,6 +78,11 @@ def person_dimension(clean: CleanTables) -> DataFrame:
     return people.join(home_location(clean.customers), "customer_unique_id")
 
 
+def located_people(clean: CleanTables) -> DataFrame:
+    """The same people with their home location, without scores and so without any ranking."""
+    return paying_people(clean).join(home_location(clean.customers), "customer_unique_id")
+
+
 def dim_customer(people: DataFrame) -> DataFrame:
     """Warehouse customer dimension: dense ``cust_key`` in person-id order."""
     keyed = with_global_rank(people, ["customer_unique_id"], "cust_key")
@@ -144,6 +149,12 @@ def keyed_orders(clean: CleanTables, people: DataFrame, person_cols: list[str])
     )
 
 
+def sales_lines(clean: CleanTables, people: DataFrame, person_cols: list[str]) -> DataFrame:
+    """One row per clean line of an order of a scored person, without a product version."""
+    lines = clean.items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
+    return lines.join(keyed_orders(clean, people, person_cols), "order_id")
+
+
 def sales_rows(
     clean: CleanTables,
     people: DataFrame,
@@ -159,18 +170,15 @@ def sales_rows(
     """
     person_cols = person_cols if person_cols is not None else ["Segment", "customer_state"]
     version_cols = version_cols if version_cols is not None else ["dw_start_date", "product_category_name", "product_price"]
-    orders = keyed_orders(clean, people, person_cols)
-    lines = clean.items.select("order_id", "order_item_id", "product_id", "price", "freight_value").join(orders, "order_id")
+    # The largest join; written, as the lookup reads its days before its rows.
+    lines = written(sales_lines(clean, people, person_cols), "sales_lines")
     return version_on_day(lines, versions, "product_id", "purchase_date", version_cols)
 
 
-def fact_sales(rows: DataFrame) -> DataFrame:
-    """Warehouse fact from keyed sales rows (needing ``cust_key`` and ``product_key``)."""
-    keyed = with_global_rank(
-        rows, ["order_id", "order_item_id", "payment_value", "payment_type"], "sales_key"
-    )
-    return keyed.select(
-        "sales_key",
+def fact_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Columns of the warehouse fact after ``keys``, from sales rows with ``cust_key`` and ``product_key``."""
+    return rows.select(
+        *keys,
         "order_id",
         "cust_key",
         "product_key",
@@ -185,6 +193,12 @@ def fact_sales(rows: DataFrame) -> DataFrame:
     )
 
 
+def fact_sales(rows: DataFrame) -> DataFrame:
+    """Warehouse fact with a dense ``sales_key`` in order of order id and line."""
+    keyed = with_global_rank(rows, ["order_id", "order_item_id", "payment_value", "payment_type"], "sales_key")
+    return fact_rows(keyed, "sales_key")
+
+
 @dataclass
 class Star:
     """All warehouse tables of one build, as lazy frames over materialised dimensions."""
@@ -220,13 +234,6 @@ def price_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_history(c.items, c.orders).select("product_id", "product_price", "dw_start_date", "dw_end_date")
 
 
-def sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Natural-key sales rows with segment, state, category and version price, for reports."""
-    clean = clean_tables(spark, source_dir)
-    people = person_dimension(clean)
-    return sales_rows(clean, people, product_versions(clean))
-
-
 # ---- dimension audits --------------------------------------------------------------------
 
 def version_audit(versions: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from marketlens.plans.star import (
     person_dimension,
     product_versions,
 )
-from marketlens.session import work_folder
+from marketlens.session import source_folder
 from marketlens.sources.schemas import FACT_PARTITION_COLUMNS, RAW_TABLES, ZONE_NAMES
 from marketlens.sources.tables import RawTables, row_counts, table_path, write_fact, write_table
 
@@ -32,10 +32,7 @@ DEFAULT_DATABASE = "marketlens_dw"
 
 def default_root(spark: SparkSession, source_dir: str) -> str:
     """Shared folder for one source's zones: stable, so reruns replace the same tables."""
-    import hashlib
-
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
-    return work_folder(spark, f"build-{tag}")
+    return source_folder(spark, source_dir, "build")
 
 
 # ---- clean zone ------------------------------------------------------------------------
@@ -113,52 +110,42 @@ def _ddl_columns(df: DataFrame, skip: tuple = ()) -> str:
 
 
 def register_warehouse(spark: SparkSession, warehouse_root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Create the database and one external table per folder if missing, then recover partitions.
+    """Point one external table at each folder, then recover partitions.
 
-    Column types come from the written files, so the catalog never disagrees
-    with the data.  Rerunning changes nothing.
+    Tables of an earlier source are replaced; their files stay, since the
+    tables are external.  Column types come from the written files, so the
+    catalog never disagrees with the data.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{warehouse_root}/_catalog/{database}.db'")
     for name in WAREHOUSE_TABLES:
         path = table_path(warehouse_root, name)
         df = spark.read.parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         if name == "fact_sales":
             cols = _ddl_columns(df)
             parts = ", ".join(FACT_PARTITION_COLUMNS)
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet "
+                f"CREATE TABLE `{database}`.`{name}` ({cols}) USING parquet "
                 f"PARTITIONED BY ({parts}) LOCATION '{path}'"
             )
             # Partition folders written after the table was created stay invisible until recovered.
             spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
         else:
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl_columns(df)}) USING parquet LOCATION '{path}'"
+                f"CREATE TABLE `{database}`.`{name}` ({_ddl_columns(df)}) USING parquet LOCATION '{path}'"
             )
         spark.catalog.refreshTable(f"`{database}`.`{name}`")
     return row_counts({name: spark.table(f"`{database}`.`{name}`") for name in WAREHOUSE_TABLES})
 
 
 def warehouse_register(spark: SparkSession, source_dir: str, root: str | None = None, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Write the star if its folders are missing, then register it and count rows via the catalog."""
+    """Write the star from the current raw tables, register it and count rows via the catalog."""
     root = root or default_root(spark, source_dir)
     wh = f"{root}/warehouse"
-    if not all(_exists(spark, table_path(wh, n)) for n in WAREHOUSE_TABLES):
-        write_star(clean_tables(spark, source_dir), wh)
+    write_star(clean_tables(spark, source_dir), wh)
     return register_warehouse(spark, wh, database)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed table is at ``path`` (Spark writes ``_SUCCESS`` last)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
 def star_schema_build(spark: SparkSession, source_dir: str, root: str | None = None, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Raw tables to clean zone to registered star schema.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -73,6 +74,12 @@ def work_folder(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return f"{base}-{uuid.uuid4().hex[:12]}" if fresh else base
 
 
+def source_folder(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """The same folder under the shared root for every run over one source."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+    return work_folder(spark, f"{purpose}-{tag}")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared root and read back.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,7 @@ def range_predicates(column: str, bounds: Sequence, include_nulls: bool = True)
     drop or misplace them).
     """
     def lit(v) -> str:
-        return "'" + str(v).replace("'", "''") + "'" if isinstance(v, str) else str(v)
+        return "'" + str(v).replace("'", "''") + "'" if isinstance(v, (str, dt.date)) else str(v)
 
     preds = []
     edges = list(bounds)
@@ -100,7 +101,7 @@ def read_jdbc_ranges(
 
     Text is kept as stored; columns are cast to the declared schema.
     """
-    df = spark.read.jdbc(url, table, predicates=range_predicates(column, bounds), properties=properties or {})
+    df = spark.read.jdbc(url, table, predicates=range_predicates(column, bounds), properties={"preferTimestampNTZ": "true", **(properties or {})})
     schema = SOURCE_SCHEMAS[schema_table]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
