@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import unit_hash
 from marketlens.plans.cleaning import CleanTables, clean_tables
+from marketlens.session import written
 
 FEATURES = ("customer_state_index", "total_freight", "total_weight_g", "approval_delay_days", "purchase_day_of_week")
 SEED = 42
@@ -34,14 +35,14 @@ class ForestParams:
     seed: int = SEED
 
 
+def labelled_orders(orders: DataFrame) -> DataFrame:
+    """Orders with a delivery and an estimate, and ``is_late`` = 1 when delivered strictly after it, any status."""
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    return orders.withColumn("is_late", late.cast("int")).filter(F.col("is_late").isNotNull())
+
+
 def late_label(orders: DataFrame) -> DataFrame:
-    """``is_late`` = 1 when delivered strictly after the estimate (timestamps), any status."""
-    return orders.filter(
-        F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
-    ).select(
-        "order_id",
-        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("int").alias("is_late"),
-    )
+    return labelled_orders(orders).select("order_id", "is_late")
 
 
 def order_totals(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def order_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def order_features(orders: DataFrame, clean: CleanTables) -> DataFrame:
-    """Feature columns for the given clean orders (one row each)."""
+def order_features(orders: DataFrame, clean: CleanTables, *also: str) -> DataFrame:
+    """Feature columns for the given clean orders (one row each), and the columns named ``also``."""
     states = clean.customers.select("customer_id", "customer_state")
     return (
         orders.join(states, "customer_id", "left")
@@ -70,17 +71,13 @@ def order_features(orders: DataFrame, clean: CleanTables) -> DataFrame:
                 F.datediff(F.to_date("order_approved_at"), F.to_date("order_purchase_timestamp")), F.lit(0)
             ).cast("int").alias("approval_delay_days"),
             F.dayofweek("order_purchase_timestamp").cast("int").alias("purchase_day_of_week"),
+            *also,
         )
     )
 
 
 def delivery_features(clean: CleanTables) -> DataFrame:
-    labels = late_label(clean.orders)
-    labelled = clean.orders.join(labels, "order_id")
-    return order_features(labelled, clean).join(labels, "order_id").select(
-        "order_id", "customer_state", "total_freight", "total_weight_g", "approval_delay_days",
-        "purchase_day_of_week", "is_late",
-    )
+    return order_features(labelled_orders(clean.orders), clean, "is_late")
 
 
 def fit_state_indexer(features: DataFrame) -> StringIndexerModel:
@@ -158,12 +155,11 @@ class LateModel:
 def train_late_model(clean: CleanTables, params: ForestParams = ForestParams()) -> LateModel:
     """Fit the indexer on all labelled orders and the forest on balanced training orders.
 
-    The balanced split is materialised once (checkpoint) because fitting
-    passes over the training rows many times.
+    Features and split are written, as fitting passes over them many times.
     """
-    features = delivery_features(clean)
+    features = written(delivery_features(clean), "features")
     indexer = fit_state_indexer(features)
-    split = balanced_split(features).checkpoint(eager=True)
+    split = written(balanced_split(features), "split")
     train = _assembler().transform(indexer.transform(_as_model_input(split.filter("in_train"))))
     forest = RandomForestClassifier(
         featuresCol="features",
