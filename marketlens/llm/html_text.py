@@ -5,18 +5,22 @@ different pages a subtree stands; subtrees that recur on a large share of them
 belong to the site's template and are deleted.  Elements whose tag or class
 names them as menu, advert, form, comment and so on go as well, since their
 text may change from page to page.
+
+A page is parsed once, into pieces of text and the places of its subtrees among
+them; templates are then cut out of the pieces.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.llm.text import column_bytes, slices
 from marketlens.session import written
@@ -49,14 +53,11 @@ BREAK = "\n"
 class PageText(HTMLParser):
     """Collects text pieces of a page; an element that turns out unwanted takes back the pieces since its start."""
 
-    def __init__(self, template: frozenset[int] | None = None):
-        """Without a ``template``, subtrees are hashed to find one."""
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.template = template or frozenset()
-        self.hashing = template is None or bool(template)
         self.pieces: list[str] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, pieces before it, whether it is furniture
-        self.subtrees: set[int] = set()
+        self.subtrees: list[tuple[int, int, int]] = []  # hash, first piece, end of its pieces
         self.articles: list[tuple[int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -98,88 +99,114 @@ class PageText(HTMLParser):
     def _close(self, at: int) -> None:
         while len(self.open) > at:
             tag, start, unwanted = self.open.pop()
-            if self.hashing and tag not in UNHASHED and not unwanted:
-                text = " ".join("".join(self.pieces[start:]).split())
-                if text:
-                    subtree = xxhash.xxh3_64_intdigest(f"{tag} {text}") - 2**63
-                    self.subtrees.add(subtree)
-                    unwanted = subtree in self.template
             if unwanted:
                 del self.pieces[start:]
                 self.articles = [span for span in self.articles if span[1] <= start]
+                while self.subtrees and self.subtrees[-1][1] >= start:
+                    self.subtrees.pop()
             elif tag in ARTICLE:
                 self.articles = [span for span in self.articles if span[0] < start] + [(start, len(self.pieces))]
+            elif tag not in UNHASHED and (text := " ".join("".join(self.pieces[start:]).split())):
+                subtree = xxhash.xxh3_64_intdigest(f"{tag} {text}") - 2**63
+                self.subtrees.append((subtree, start, len(self.pieces)))
+
 
-    def text(self) -> str:
-        """Text of the articles, or of the whole page where none is marked."""
-        spans = [span for span in self.articles if "".join(self.pieces[slice(*span)]).strip()]
-        chosen = [piece for span in spans for piece in [*self.pieces[slice(*span)], BREAK]] if spans else self.pieces
-        return " ".join("".join(chosen).split())
+def joined_text(pieces: list[str], articles: Iterable[tuple[int, int]], cut: Iterable[tuple[int, int]] = ()) -> str:
+    """Text of the articles, or of the whole page where none is marked, without the stretches in ``cut``."""
+    pieces = list(pieces)
+    for start, end in cut:
+        pieces[start:end] = [BREAK] * (end - start)
+    found = [text for span in articles if (text := " ".join("".join(pieces[slice(*span)]).split()))]
+    return " ".join(found or "".join(pieces).split())
 
 
-def read_page(html: bytes, template: frozenset[int] | None = None) -> PageText:
-    page = PageText(template)
+def read_page(html: bytes) -> PageText:
+    page = PageText()
     page.feed(html.decode("utf-8", "replace"))
     page.close()
     return page
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        pages = [read_page(html) for html in column_bytes(batch, "html")]
-        content = [xxhash.xxh3_64_intdigest(page.text()) - 2**63 for page in pages]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(content, pa.int64()), pa.array([list(p.subtrees) for p in pages], pa.list_(pa.int64()))],
-            ["host", "content", "subtrees"],
-        )
+PARSED = "pieces array<string>, articles array<array<int>>, subtrees array<array<bigint>>, content bigint"
+
+
+def parse_pages(pages: DataFrame, html_col: str) -> DataFrame:
+    """``pages`` with ``__page`` in place of the html: text pieces, articles, subtrees and a hash of the main text."""
+    parsed = pa.struct(
+        [
+            ("pieces", pa.list_(pa.string())),
+            ("articles", pa.list_(pa.list_(pa.int32()))),
+            ("subtrees", pa.list_(pa.list_(pa.int64()))),
+            ("content", pa.int64()),
+        ]
+    )
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 64):
+            rows = []
+            for html in column_bytes(batch, html_col):
+                page = read_page(html)
+                content = xxhash.xxh3_64_intdigest(joined_text(page.pieces, page.articles)) - 2**63
+                rows.append((page.pieces, page.articles, page.subtrees, content))
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), parsed)]
+            kept = [i for i, name in enumerate(batch.schema.names) if name != html_col]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i) for i in kept), pa.StructArray.from_arrays(columns, fields=list(parsed))],
+                [*(batch.schema.names[i] for i in kept), "__page"],
+            )
+
+    schema = T.StructType([f for f in pages.schema if f.name != html_col]).add("__page", T.StructType.fromDDL(PARSED))
+    return pages.mapInArrow(parse, schema)
 
 
 def host_of(url_col: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, template): hashes of the subtrees that recur on the host's pages.
+def site_templates(parsed: DataFrame) -> DataFrame:
+    """(__host, template): hashes of the subtrees that recur on the host's pages.
 
     Pages with the same main text count once, so articles published twice are
     no template.  A subtree needs a fixed share of the pages, so a host's list
     is at most as long as two of its pages are on average.
     """
-    found = written(
-        pages.select(host_of(url_col).alias("host"), F.col(html_col).alias("html")).mapInArrow(
-            _subtrees, "host string, content long, subtrees array<long>"
-        ),
-        "subtrees",
+    found = parsed.select("__host", "__page.content", "__page.subtrees")
+    hosts = found.select("__host", "content").distinct().groupBy("__host").agg(F.count(F.lit(1)).alias("pages"))
+    subtrees = found.select("__host", "content", F.explode("subtrees").alias("subtree"))
+    counts = subtrees.withColumn("subtree", F.col("subtree")[0]).distinct().groupBy("__host", "subtree").count()
+    recurring = (
+        counts.filter(F.col("count") >= MIN_PAGES)
+        .join(hosts, "__host")
+        .filter(F.col("count") >= MIN_PAGE_SHARE * F.col("pages"))
     )
-    hosts = found.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = found.select("host", "content", F.explode("subtrees").alias("subtree")).distinct().groupBy("host", "subtree").count()
-    recurring = counts.filter(F.col("count") >= MIN_PAGES).join(hosts, "host").filter(F.col("count") >= MIN_PAGE_SHARE * F.col("pages"))
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    return recurring.groupBy("__host").agg(F.collect_list("subtree").alias("template"))
+
+
+@F.udf(T.StringType())
+def _text_without(page, template):
+    template = frozenset(template or ())
+    cut = [(start, end) for subtree, start, end in page.subtrees if subtree in template]
+    return joined_text(page.pieces, page.articles, cut)
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``pages`` with ``text``, the main text of its html; a column of that name is replaced.
+    """``pages`` with ``text``, the main text, in place of the html; a column named ``text`` is replaced.
 
     Null or empty html gives the empty text.  Pages without a url share one
     host.  Broken or cut-off markup is read as far as it goes.  Repeated rows
     give equal texts; an empty table gives an empty result.
     """
-    pages = pages.drop("text")
+    parsed = written(parse_pages(pages.drop("text"), html_col).withColumn("__host", host_of(url_col)), "parsed_pages")
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
-    templates = written(site_templates(pages, url_col, html_col).withColumnRenamed("host", "__host"), "templates")
-
-    @F.udf("string")
-    def extract(html, template):
-        return read_page((html or "").encode("utf-8", "replace"), frozenset(template or ())).text()
-
+    templates = written(site_templates(parsed), "templates")
     return (
-        pages.join(templates, host_of(url_col) == F.col("__host"), "left")
-        .withColumn("text", extract(F.col(html_col), F.col("template")))
-        .drop("__host", "template")
+        parsed.join(templates, "__host", "left")
+        .withColumn("text", _text_without("__page", "template"))
+        .drop("__host", "__page", "template")
     )
 
 
 def main_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length in characters."""
-    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     return main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

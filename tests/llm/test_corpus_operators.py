@@ -196,17 +196,22 @@ def test_quality_separates_held_out_labels(spark, data_dir, nothing):
     assert [r.score for r in quality.score_quality(empty, model).collect()] == [0, 0]
 
 
+def text_of(html):
+    page = html_text.read_page(html.encode())
+    return html_text.joined_text(page.pieces, page.articles)
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title></head><body><header>Top</header><nav><ul><li>Home</ul></nav>"
         "<article><h1>Caf&eacute; &amp; bar</h1><p>One <b>two</b>\n three<br>four<div class='ad'>Buy</div><p>five"
         "<section id=comments><p>Nice!</section></article><footer>&copy; x</footer><script>var a='<p>no</p>'</script></body></html>"
     )
-    assert html_text.read_page(page.encode()).text() == "Café & bar One two three four five"
-    assert html_text.read_page(b"<p>cut off &am").text() == "cut off &am"
+    assert text_of(page) == "Café & bar One two three four five"
+    assert text_of("<p>cut off &am") == "cut off &am"
     rnd = random.Random(1)
     bodies = [sentence(rnd, 12) for _ in range(15)]
-    pages = [(i, "http://H.example/x", f"<div><p>Read our daily letter</p></div><p>{html.escape(b)}</p>") for i, b in enumerate(bodies)]
+    pages = [(i, "http://H.example/x", f"<div><p>Read our daily letter</p>every morning</div><p>{html.escape(b)}</p>") for i, b in enumerate(bodies)]
     table = spark.createDataFrame([*pages, (None, None, None), (99, "http://h.example", "")], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in html_text.main_text(table).collect()}
     assert got == {**dict(enumerate(bodies)), None: "", 99: ""}
