@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.llm.text import column_bytes, read_documents, slices, window_codes, words_of
 from marketlens.session import written
@@ -31,6 +32,7 @@ MIN_LINE_SHARE = 0.1
 #: A document is rejected when boilerplate lines hold more than this share of its words.
 MAX_LOST_SHARE = 0.5
 
+
 def repeated_words(words: list[bytes]) -> int:
     """Words that lie in a window of eight words found at least twice, the first occurrence included."""
     n = len(words) - REPEAT_WINDOW + 1
@@ -52,6 +54,11 @@ def repeated_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(edges[:-1])))
 
 
+def line_key(words: list[bytes]) -> int:
+    """Hash of a line's words without regard to case and spacing."""
+    return xxhash.xxh3_64_intdigest(b" ".join(words).lower()) - 2**63
+
+
 def surface(text: bytes) -> tuple[tuple[int, int, int, int, int], list[tuple[int, int]]]:
     """(words, their characters, symbols, repeated lines, repeated words) and (hash, words) of each distinct line."""
     words = words_of(text)
@@ -63,7 +70,7 @@ def surface(text: bytes) -> tuple[tuple[int, int, int, int, int], list[tuple[int
         if parts := words_of(line):
             repeats += line in seen
             seen.add(line)
-            key = xxhash.xxh3_64_intdigest(b" ".join(parts).lower()) - 2**63
+            key = line_key(parts)
             lines[key] = lines.get(key, 0) + len(parts)
     symbols = len(text) - len(text.translate(None, SYMBOLS))
     return (len(words), chars, symbols, repeats, repeated_words(words)), list(lines.items())
@@ -83,13 +90,13 @@ def _surfaces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """One row per document: its surface counts, ``base_failed``, ``lost_words`` and ``kept``.
+def fails(n_words, n_repeat_words):
+    """The base rule, for numbers or columns: too short, or too much of it repeated."""
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
-    Null texts have no words and fail the base rules.  Rows without a host share
-    one.  Repeated rows are judged alike, one by one.  An empty table gives an
-    empty result.
-    """
+
+def surfaces(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """Surface counts and line hashes of every document: a few numbers for each line, written once."""
     kind = docs.schema[id_col].dataType.simpleString()
     host_kind = docs.schema[host_col].dataType.simpleString()
     counted = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(text_col).alias("text")).mapInArrow(
@@ -97,26 +104,42 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         f"id {kind}, host {host_kind}, content long, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
         " n_repeat_words long, lines array<struct<line:long,words:long>>",
     )
-    # A few numbers for each document and line; texts are read once and never shuffled.
-    table = written(counted.withColumn("row", F.monotonically_increasing_id()), "surfaces")
-    lines = table.select("row", "host", "content", F.inline("lines"))
+    return written(counted.withColumn("row", F.monotonically_increasing_id()), "surfaces")
+
+
+def boilerplate_lines(table: DataFrame) -> DataFrame:
+    """(b_host, b_line): the lines that stand in a large share of their host's distinct documents."""
     # Copies fall together before a line's documents are counted, on the mappers first.
-    distinct = lines.select("host", "line", "content").distinct().groupBy("host", "line").count()
+    lines = table.select("host", "content", F.inline("lines")).select("host", "line", "content").distinct()
     hosts = table.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
-    boilerplate = (
-        distinct.filter(F.col("count") >= MIN_LINE_DOCS)
+    found = (
+        lines.groupBy("host", "line")
+        .count()
+        .filter(F.col("count") >= MIN_LINE_DOCS)
         .join(hosts.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h")))
         .filter(F.col("count") >= MIN_LINE_SHARE * F.col("host_docs"))
         .select(F.col("host").alias("b_host"), F.col("line").alias("b_line"))
     )
     # Written first, so that the next plan knows its size and broadcasts it only if it is small.
-    boilerplate = written(boilerplate, "boilerplate")
+    return written(found, "boilerplate")
+
+
+def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """One row per document: its surface counts, ``base_failed``, ``lost_words`` and ``kept``.
+
+    Null texts have no words and fail the base rules.  Rows without a host share
+    one.  Repeated rows are judged alike, one by one.  An empty table gives an
+    empty result.
+    """
+    table = surfaces(docs, id_col, text_col, host_col)
+    boilerplate = boilerplate_lines(table)
     lost = (
-        lines.join(boilerplate, (F.col("line") == F.col("b_line")) & F.col("host").eqNullSafe(F.col("b_host")))
+        table.select("row", "host", F.inline("lines"))
+        .join(boilerplate, (F.col("line") == F.col("b_line")) & F.col("host").eqNullSafe(F.col("b_host")))
         .groupBy("row")
         .agg(F.sum("words").alias("lost_words"))
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    failed = fails(F.col("n_words"), F.col("n_repeat_words"))
     depleted = F.col("lost_words") > MAX_LOST_SHARE * F.col("n_words")
     return (
         table.drop("lines")
@@ -136,6 +159,35 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+@F.udf(T.StringType())
+def _without_lines(text, boilerplate):
+    """The text without these lines; null if the document is rejected."""
+    text = (text or "").encode("utf-8", "replace")
+    (n_words, _, _, _, n_repeat_words), _ = surface(text)
+    if fails(n_words, n_repeat_words):
+        return None
+    boilerplate = frozenset(boilerplate or ())
+    left = [line for line in text.split(b"\n") if not (words := words_of(line)) or line_key(words) not in boilerplate]
+    lost = n_words - sum(len(words_of(line)) for line in left)
+    return None if lost > MAX_LOST_SHARE * n_words else b"\n".join(left).decode("utf-8")
+
+
+def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The documents that ``judge_lines`` keeps, their texts without the boilerplate lines of their host.
+
+    Other columns are unchanged.  An empty table gives an empty result.
+    """
+    lines = boilerplate_lines(surfaces(docs, id_col, text_col, host_col))
+    # A line needs a fixed share of the documents, so a host's list is at most as long as ten of them are on average.
+    lists = written(lines.groupBy(F.col("b_host").alias("__host")).agg(F.collect_list("b_line").alias("__lines")), "host_lines")
+    return (
+        docs.join(lists, F.col(host_col).eqNullSafe(F.col("__host")), "left")
+        .withColumn(text_col, _without_lines(text_col, "__lines"))
+        .filter(F.col(text_col).isNotNull())
+        .select(*docs.columns)
+    )
+
+
 def line_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Surface counts of every document and whether it passes the rules of its host."""
     return judge_lines(read_documents(spark, folder))

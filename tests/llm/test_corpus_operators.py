@@ -183,6 +183,9 @@ def test_surface_counts_and_boilerplate(spark, nothing):
     assert got[16][1:6] == (0, 0, 0, 0, 0) and got[16].base_failed
     assert got[18][1:6] == (6, 6, 4, 1, 0)
     assert not line_frequency.judge_lines(nothing).count()
+    cleaned = {r.doc_id: r.text for r in line_frequency.drop_boilerplate(table).collect()}
+    assert cleaned == {i: texts[i].split("\n")[0] for i in range(15)}
+    assert line_frequency.drop_boilerplate(nothing).columns == nothing.columns
 
 
 def test_quality_separates_held_out_labels(spark, data_dir, nothing):
