@@ -284,6 +284,47 @@ QUERY_SQL = {
     "late_rate_by_state": """
       SELECT customer_state, count(*) AS orders, CAST(sum(is_late) AS BIGINT) AS late_orders,
              sum(is_late) * 1.0 / count(*) AS late_rate FROM features GROUP BY 1""",
+    "order_payment_reconciliation": """
+      WITH sold AS (SELECT order_id, sum(price + COALESCE(freight_value, 0)) AS s FROM c_items GROUP BY 1),
+           paid AS (SELECT order_id, sum(payment_value) AS p FROM c_payments GROUP BY 1),
+           ids AS (SELECT order_id FROM sold UNION SELECT order_id FROM paid)
+      SELECT i.order_id, o.order_status, s.s, p.p, COALESCE(p.p, 0) - COALESCE(s.s, 0)
+      FROM ids i LEFT JOIN sold s ON s.order_id = i.order_id LEFT JOIN paid p ON p.order_id = i.order_id
+      LEFT JOIN c_orders o ON o.order_id = i.order_id""",
+    "fact_sales_coverage": """
+      WITH lines AS (
+        SELECT i.order_id, i.price, CASE WHEN o.order_id IS NULL THEN 'order_missing'
+               WHEN c.customer_id IS NULL THEN 'customer_missing'
+               WHEN d.customer_unique_id IS NULL THEN 'person_not_scored' ELSE 'in_fact' END AS outcome
+        FROM c_items i LEFT JOIN c_orders o ON i.order_id = o.order_id
+        LEFT JOIN c_customers c ON o.customer_id = c.customer_id
+        LEFT JOIN dim_customer d ON c.customer_unique_id = d.customer_unique_id)
+      SELECT v.outcome, count(l.order_id), count(DISTINCT l.order_id), COALESCE(sum(l.price), 0)
+      FROM (VALUES ('order_missing'), ('customer_missing'), ('person_not_scored'), ('in_fact')) v(outcome)
+      LEFT JOIN lines l ON l.outcome = v.outcome GROUP BY 1""",
+    "products_bought_together": """
+      WITH baskets AS (SELECT DISTINCT order_id, product_id FROM c_items),
+           sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1)
+      SELECT t.a, t.b, t.n, a.n, b.n, t.n * (SELECT count(DISTINCT order_id) FROM c_items) / (a.n * b.n)
+      FROM (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n
+            FROM baskets x JOIN baskets y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2) t
+      JOIN sold a ON a.product_id = t.a JOIN sold b ON b.product_id = t.b""",
+    "segment_migration": """
+      WITH days AS (SELECT *, CAST(order_purchase_timestamp AS DATE) AS d,
+                           concat(year(order_purchase_timestamp), '-Q', quarter(order_purchase_timestamp)) AS q FROM valid),
+           ends AS (SELECT q, max(d) AS anchor, row_number() OVER (ORDER BY q) AS nr FROM days GROUP BY q),
+           m AS (SELECT e.q, e.nr, s.customer_unique_id AS person, count(*) AS f,
+                        date_diff('day', max(CAST(s.order_purchase_timestamp AS DATE)), e.anchor) AS r
+                 FROM ends e JOIN spend s ON CAST(s.order_purchase_timestamp AS DATE) <= e.anchor
+                 GROUP BY e.q, e.nr, e.anchor, s.customer_unique_id HAVING sum(s.order_total_spend) > 0),
+           t AS (SELECT q, nr, person, 6 - ntile(5) OVER (PARTITION BY q ORDER BY r, person) AS r,
+                        ntile(5) OVER (PARTITION BY q ORDER BY f, person) AS f FROM m),
+           g AS (SELECT q, nr, person, CASE WHEN r = 5 AND f >= 4 THEN 'Champions' WHEN r IN (3, 4) AND f >= 4 THEN 'Loyal Customers'
+                        WHEN r >= 4 AND f IN (2, 3) THEN 'Potential Loyalists' WHEN r <= 2 AND f IN (3, 4) THEN 'At Risk'
+                        WHEN r = 5 AND f = 1 THEN 'New Customers' WHEN r <= 2 AND f <= 2 THEN 'Hibernating'
+                        ELSE 'Others' END AS segment FROM t WHERE person IS NOT NULL)
+      SELECT b.q, a.segment, b.segment, count(*) FROM g b LEFT JOIN g a ON a.person = b.person AND a.nr = b.nr - 1
+      GROUP BY 1, 2, 3""",
 }
 
 
