@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,13 +30,27 @@ WINDOW = 1024
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOCUMENT_END = 0
+#: White space as the split pattern means it, and runs of it so long that the pattern's lookahead would exhaust its stack.
+SPACE = r"[^\S\x1c-\x1f]"
+LONG_RUN = 1 << 16
+LONG_SPACES = re.compile(f"(?<!{SPACE})({SPACE}{{{LONG_RUN},}}(?={SPACE}|\\Z))")
 
 
-def load_encoding(rank_file: str) -> tiktoken.Encoding:
+class ByteTokens:
     """Byte-level BPE from a file of token ranks; special strings in a text are ordinary text."""
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def __init__(self, rank_file: str):
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> list[int]:
+        if len(text) < LONG_RUN:
+            return self.words.encode_ordinary(text)
+        # The split pattern makes all but the last space of a run one piece, so a text can be cut there.
+        parts = LONG_SPACES.split(text)
+        return [i for at, part in enumerate(parts) for i in (self.spaces if at % 2 else self.words).encode_ordinary(part)]
 
 
 class Packer:
@@ -100,7 +114,7 @@ def pack(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = load_encoding(rank_file), Packer(window)
+        tokens, packer = ByteTokens(rank_file), Packer(window)
         sequence = TaskContext.get().partitionId() << 33
         done: list[list[tuple]] = []
 
@@ -123,7 +137,7 @@ def pack(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str
         for batch in slices(batches):
             id_arrow = batch.column(0).type
             for row, text in zip(batch.column(0).to_pylist(), column_bytes(batch, text_col)):
-                ids = np.array([*encoding.encode_ordinary(text.decode("utf-8", "replace")), DOCUMENT_END], dtype="<u4")
+                ids = np.array([*tokens.ids(text.decode("utf-8", "replace")), DOCUMENT_END], dtype="<u4")
                 whole = len(ids) - len(ids) % window
                 done += [[(row, at, ids[at : at + window], len(ids))] for at in range(0, whole, window)]
                 if whole < len(ids):

@@ -133,6 +133,15 @@ def test_packing_is_a_round_trip(docs, rows, nothing):
     assert not packing.pack(nothing, RANKS).count()
 
 
+def test_very_long_runs_of_white_space_have_the_same_tokens():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"))
+    tokens = packing.ByteTokens(RANKS)
+    for text in ("a" + " " * 700_000 + "b", "\n" * 700_001 + "7", "\t" * 700_000, " " * packing.LONG_RUN + "c", "x\x1c" + "\u3000\n" * 90_000 + "\x1cy  z"):
+        assert tokens.ids(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packer_takes_the_level_with_the_least_sum_of_squares():
     rnd, packer = random.Random(2), packing.Packer(16)
     for _ in range(300):
