@@ -4,12 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from marketlens.plans import cleaning, warehouse
+from marketlens.plans import cleaning, dashboard, rfm, warehouse
 from marketlens.plans.incremental import merge_product_dimension, refresh_fact_months
 from marketlens.plans.star import build_star, dim_product, price_observations, product_versions
 from marketlens.session import written
 from marketlens.sources.ingest import range_predicates
-from marketlens.sources.tables import read_raw, write_fact
+from marketlens.sources.tables import read_raw, table_path, write_fact
 
 
 def same(a, b):
@@ -66,3 +66,49 @@ def test_every_row_falls_in_one_range(spark, data_dir):
     ranges = range_predicates("order_purchase_timestamp", bounds)
     hits = sum((F.coalesce(F.expr(r), F.lit(False)).cast("int") for r in ranges), F.lit(0))
     assert [r[0] for r in orders.select(hits).distinct().collect()] == [1]
+
+
+def test_clean_zone_holds_the_cleaned_tables_and_can_be_rebuilt(spark, data_dir, scratch):
+    folder = str(data_dir / "odd")
+    audit = warehouse.clean_zone_build(spark, folder, scratch).collect()
+    clean = cleaning.clean_tables(spark, folder).by_zone_name()
+    assert {r.table_name for r in audit} == set(clean)
+    for row in audit:
+        zone = spark.read.parquet(table_path(f"{scratch}/clean", row.table_name))
+        assert same(zone, clean[row.table_name]) and row.clean_rows == zone.count() <= row.raw_rows
+    assert sorted(warehouse.clean_zone_build(spark, folder, scratch).collect()) == sorted(audit)
+
+
+def test_dashboard_tables_equal_the_measures_from_raw_tables(spark, data_dir, scratch):
+    folder = str(data_dir / "sf0.001")
+    rows = {r.table_name: r.row_count for r in warehouse.dashboard_refresh(spark, folder, scratch).collect()}
+    for name, job in {
+        "total_revenue": dashboard.total_revenue_job,
+        "segment_revenue": dashboard.segment_revenue_job,
+    }.items():
+        table = spark.read.parquet(table_path(f"{scratch}/dashboard", name))
+        assert rows[name] == table.count() and rounded(table) == rounded(job(spark, folder))
+
+
+def rounded(df):
+    """Rows as text in a fixed order, floating-point columns to six digits."""
+    return sorted(str([f"{v:.6g}" if isinstance(v, float) else v for v in row]) for row in df.collect())
+
+
+def test_approximate_buyers_are_close_to_exact_ones(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    exact = {r[0]: r[1] for r in dashboard.customers_by_state_job(spark, folder).select("customer_state", "buyers").collect()}
+    got = {r[0]: r[1] for r in dashboard.approx_buyers_by_state_job(spark, folder).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[s] - n) <= max(2, 0.05 * n) for s, n in exact.items())
+
+
+def test_approximate_quintile_bounds_split_people_evenly(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    people = rfm.rfm_metrics_job(spark, folder).select("recency", "frequency", "monetary").toPandas().astype(float)
+    got = dashboard.approx_rfm_quintile_bounds_job(spark, folder).collect()
+    assert len(got) == 12
+    for r in got:
+        values = people[r.metric].dropna()
+        assert (values == r.value).any()
+        assert (values < r.value).mean() <= r.quantile + 0.01 and (values <= r.value).mean() >= r.quantile - 0.01
