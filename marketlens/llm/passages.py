@@ -4,8 +4,8 @@ Seeds are runs of words, thinned so that any long enough common run keeps one.
 Every seed is joined to its first occurrence in the corpus, never to all others,
 so a passage in many documents gives one match for each of them.  The matches
 of two documents are chained in order: a Fenwick tree finds the best chain to
-continue, with a cost for gaps.  The texts along a chain are then aligned, which
-gives the passage's ends and the share of equal words.
+continue, with a cost for gaps.  The texts along a chain are then aligned and cut
+where they differ, which gives the passages' ends and their shares of equal words.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ SEED_SPACING = 20
 #: Seeds further apart than this do not continue a chain.
 MAX_GAP = 100
 GAP_COST = 0.05
-FLANK_WORDS = 32
+FLANK_WORDS = 64
+#: Ten other words in a row, as many as the shortest passage may have, do not part a passage; more do.
+MAX_DROP = 20
 MIN_PASSAGE_WORDS = 50
 MIN_EQUAL = 0.8
 
@@ -170,37 +172,128 @@ def _starts(*columns: pa.Array) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
-def equal_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Equal words of two stretches: place by place if most agree so, else their longest common subsequence."""
-    if len(a) == len(b) and (same := int((a == b).sum())) >= MIN_EQUAL * len(a):
-        return same
-    row = np.zeros(len(b) + 1, dtype=np.int32)
-    for word in a:
-        row[1:] = np.maximum(row[1:], np.where(b == word, row[:-1] + 1, 0))
-        row = np.maximum.accumulate(row)
-    return int(row[-1])
-
-
-def extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """(words, equal words) by which a match goes on: +1 for an equal word, -2 for another, to the best sum."""
-    n = min(len(a), len(b))
-    same = a[:n] == b[:n]
-    sums = np.cumsum(np.where(same, 1, -2))
-    if not n or sums.max() <= 0:
-        return 0, 0
-    best = int(sums.argmax()) + 1
-    return best, int(same[:best].sum())
+def equal_words(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal words in two stretches: place by place if most agree so, else their longest common subsequence."""
+    if len(a) == len(b):
+        same = a == b
+        if same.sum() >= MIN_EQUAL * len(a):
+            return np.flatnonzero(same), np.flatnonzero(same)
+        if len(a) > MAX_GAP + SEED_WORDS:
+            # A long stretch has seeds inside, at which it is cut.
+            held = np.append(np.convolve(same, np.ones(SEED_WORDS, dtype=np.int64), "valid") == SEED_WORDS, False)
+            cuts = np.flatnonzero(held[1:] != held[:-1]) + 1
+            if len(cuts):
+                edges = [0, *cuts.tolist(), len(a)]
+                found = [(low, *equal_words(a[low:high], b[low:high])) for low, high in zip(edges, edges[1:])]
+                return np.concatenate([low + i for low, i, _ in found]), np.concatenate([low + j for low, _, j in found])
+            return np.flatnonzero(same), np.flatnonzero(same)
+    table = np.zeros((len(a) + 1, len(b) + 1), dtype=np.int32)
+    for i, word in enumerate(a):
+        table[i + 1, 1:] = np.maximum(table[i, 1:], np.where(b == word, table[i, :-1] + 1, 0))
+        np.maximum.accumulate(table[i + 1], out=table[i + 1])
+    lengths, i, j, out = table.tolist(), len(a), len(b), []
+    while i and j and lengths[i][j]:
+        if lengths[i][j] == lengths[i - 1][j]:
+            i -= 1
+        elif lengths[i][j] == lengths[i][j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            out.append((i, j))
+    found = np.array(out[::-1], dtype=np.int64).reshape(-1, 2)
+    return found[:, 0], found[:, 1]
+
+
+def similar_parts(sizes: list[int], gaps: list[int]) -> list[tuple[int, int]]:
+    """(first, last) runs of equal words that belong together; ``gaps`` are the other words before each run.
+
+    An equal word counts +1 and another -2.  The parts are the stretches whose
+    sum no shorter or longer one exceeds (Ruzzo and Tompa), and none crosses a
+    stretch that costs more than ``MAX_DROP``.
+    """
+    out: list[tuple[int, int]] = []
+    waiting: list[tuple[int, int, int, int]] = []  # sum before, sum after, first, last
+    total = peak = 0
+    for i, (size, gap) in enumerate(zip(sizes, gaps)):
+        total -= 2 * gap
+        if peak - total > MAX_DROP:
+            out += [part[2:] for part in waiting]
+            waiting, total, peak = [], 0, 0
+        part = (total, total + size, i, i)
+        total += size
+        peak = max(peak, total)
+        while True:
+            at = next((k for k in range(len(waiting) - 1, -1, -1) if waiting[k][0] < part[0]), -1)
+            if at < 0 or waiting[at][1] >= part[1]:
+                break
+            part = (waiting[at][0], part[1], waiting[at][2], part[3])
+            del waiting[at:]
+        waiting.append(part)
+    return out + [part[2:] for part in waiting]
+
+
+def passages_of(i: np.ndarray, j: np.ndarray, a_words: int, b_words: int) -> list[tuple[int, int, int, int, int]]:
+    """(start and end in a, start and end in b, equal words) of each similar stretch, from the places of equal words.
+
+    Other text between two passages parts them.  Parts too short for a passage
+    are joined, or widened by changed words at their ends, if that makes one.
+    """
+    opens = np.flatnonzero(np.append(True, (np.diff(i) > 1) | (np.diff(j) > 1)))
+    ends = np.append(opens[1:], len(i))
+    between = np.maximum(i[opens[1:]] - i[ends[:-1] - 1], j[opens[1:]] - j[ends[:-1] - 1]) - 1
+
+    def words(low: int, high: int) -> int:
+        return int(max(i[high - 1] - i[low], j[high - 1] - j[low])) + 1
+
+    def similar(low: int, high: int) -> bool:
+        return high - low >= MIN_EQUAL * words(low, high)
+
+    parts: list[tuple[int, int]] = []
+    for first, last in similar_parts((ends - opens).tolist(), [0, *between.tolist()]):
+        waiting = [(first, last)]
+        while waiting:
+            first, last = waiting.pop()
+            low, high = int(opens[first]), int(ends[last])
+            if high - low < SEED_WORDS:
+                continue
+            if not similar(low, high):
+                # Leave out the end that costs more, until the rest is similar enough.
+                left, right = ends[first] - opens[first] - 4 * between[first], ends[last] - opens[last] - 4 * between[last - 1]
+                waiting += [(first + 1, last), (first, first)] if left <= right else [(last, last), (first, last - 1)]
+                continue
+            parts.append((low, high))
+    joined: list[tuple[int, int]] = []
+    for low, high in sorted(parts):
+        while joined and min(words(*joined[-1]), words(low, high)) < MIN_PASSAGE_WORDS and similar(joined[-1][0], high):
+            low = joined.pop()[0]
+        joined.append((low, high))
+    out = []
+    for low, high in joined:
+        if words(low, high) < MIN_PASSAGE_WORDS:
+            near = np.arange(*np.searchsorted(i, [i[high - 1] - MIN_PASSAGE_WORDS + 1, i[low] + 1]))
+            reach = np.minimum(np.searchsorted(i, i[near] + MIN_PASSAGE_WORDS), np.searchsorted(j, j[near] + MIN_PASSAGE_WORDS))
+            best = int(np.argmax(reach - near))
+            equal = int(reach[best] - near[best])
+            if equal >= MIN_EQUAL * MIN_PASSAGE_WORDS and min(a_words, b_words) >= MIN_PASSAGE_WORDS:
+                start, other = (int(min(at[near[best]], n - MIN_PASSAGE_WORDS)) for at, n in ((i, a_words), (j, b_words)))
+                out.append((start, start + MIN_PASSAGE_WORDS, other, other + MIN_PASSAGE_WORDS, equal))
+                continue
+        out.append((int(i[low]), int(i[high - 1]) + 1, int(j[low]), int(j[high - 1]) + 1, high - low))
+    return out
 
 
-def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple[int, int, int, int, int]:
-    """(start and end in a, start and end in b, equal words) of the passage along a chain of seeds."""
-    left, equal = extension(a[: xs[0]][::-1], b[: ys[0]][::-1])
-    at, bt = xs[0], ys[0]
-    for x, y in zip([*xs[1:], xs[-1] + SEED_WORDS], [*ys[1:], ys[-1] + SEED_WORDS]):
-        equal += equal_words(a[at:x], b[bt:y])
-        at, bt = x, y
-    right, more = extension(a[at:], b[bt:])
-    return int(xs[0] - left), int(at + right), int(ys[0] - left), int(bt + right), equal + more
+def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """(start and end in a, start and end in b, equal words) of the passages along a chain of seeds."""
+    before = int(min(xs[0], ys[0]))
+    left = np.flatnonzero(a[xs[0] - before : xs[0]] == b[ys[0] - before : ys[0]])
+    found = [(left + xs[0] - before, left + ys[0] - before)]
+    for at, bt, x, y in zip(xs, ys, xs[1:], ys[1:]):
+        i, j = equal_words(a[at:x], b[bt:y])
+        found.append((i + at, j + bt))
+    after = min(len(a) - xs[-1], len(b) - ys[-1])
+    right = np.flatnonzero(a[xs[-1] : xs[-1] + after] == b[ys[-1] : ys[-1] + after])
+    found.append((right + xs[-1], right + ys[-1]))
+    return passages_of(*(np.concatenate(places) for places in zip(*found)), len(a), len(b))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,14 +314,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        out = []
-        for row in batch.to_pylist():
+        out, rows = [], []
+        for at, row in enumerate(batch.to_pylist()):
             a, b = (np.frombuffer(row[k], dtype="<u4") for k in ("a_words", "b_words"))
-            found = align(a, b, np.array(row["xs"]) - row["a_start"], np.array(row["ys"]) - row["b_start"])
-            out.append((found[0] + row["a_start"], found[1] + row["a_start"], found[2] + row["b_start"], found[3] + row["b_start"], found[4]))
+            shift = np.array([row["a_start"], row["a_start"], row["b_start"], row["b_start"], 0])
+            for found in align(a, b, np.array(row["xs"]) - row["a_start"], np.array(row["ys"]) - row["b_start"]):
+                out.append((found + shift).tolist())
+                rows.append(at)
         columns = list(zip(*out)) if out else [[]] * 5
+        at = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *(pa.array(c, pa.int32()) for c in columns)],
+            [batch.column(0).take(at), batch.column(1).take(at), *(pa.array(c, pa.int32()) for c in columns)],
             ["id", "first", "start", "end", "first_start", "first_end", "equal_words"],
         )
 

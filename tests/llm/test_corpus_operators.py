@@ -264,3 +264,17 @@ def test_repeated_passages_are_found_and_others_left_alone(spark, nothing):
     assert (got[0].start_word, got[0].n_words, got[0].n_matches) == (90, 70, 3)
     assert (got[1].start_word, got[1].n_words) == (20, 70) and got[2].start_word <= 1 and got[2].n_words >= 65
     assert not passages.repeated_passages(nothing).count()
+
+
+def test_passages_with_other_text_between_them_are_found_apart(spark):
+    rnd = random.Random(7)
+    two, six = [sentence(rnd, 60) for _ in range(2)], [sentence(rnd, 120) for _ in range(6)]
+    texts = [" ".join(f"{p} {sentence(rnd, 60)}" for p in two) for _ in range(2)]
+    texts += [" ".join(f"{p} {sentence(rnd, gap)}" for p in six) for gap in (50, 44)]
+    got = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    found = {i: sorted((r.start_word, r.n_words) for r in got if r.doc_id == i) for i in range(4)}
+    wanted = {0: (2, 60, 60), 1: (2, 60, 60), 2: (6, 120, 50), 3: (6, 120, 44)}
+    for i, (count, words, gap) in wanted.items():
+        assert len(found[i]) == count
+        # A word beside a passage may be equal by chance.
+        assert all(abs(s - k * (words + gap)) <= 2 and abs(n - words) <= 4 for k, (s, n) in enumerate(found[i]))
