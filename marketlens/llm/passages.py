@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from marketlens.llm.text import WordCodes, column_bytes, read_documents, slices, window_codes, words_of
 from marketlens.session import written
 
-SEED_WORDS = 8
-#: The smallest of this many neighbouring seeds is kept: a common run of 8 + 20 - 1 words shares a seed.
-SEED_SPACING = 20
+#: Short enough that 50 words of which any ten are changed nearly always keep a common seed.
+SEED_WORDS = 6
+#: The smallest of this many neighbouring seeds is kept: a common run of 6 + 3 - 1 words shares a seed.
+SEED_SPACING = 3
 #: Seeds further apart than this do not continue a chain.
 MAX_GAP = 100
 GAP_COST = 0.05
@@ -187,6 +188,15 @@ def equal_words(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 found = [(low, *equal_words(a[low:high], b[low:high])) for low, high in zip(edges, edges[1:])]
                 return np.concatenate([low + i for low, i, _ in found]), np.concatenate([low + j for low, _, j in found])
             return np.flatnonzero(same), np.flatnonzero(same)
+    # What both begin and end with is equal in any case, and stays next to the seeds.
+    n = min(len(a), len(b))
+    head = int(np.append(a[:n] != b[:n], True).argmax())
+    tail = int(np.append(a[::-1][: n - head] != b[::-1][: n - head], True).argmax())
+    ends = np.arange(-tail, 0)
+    whole = (np.append(np.arange(head), ends + len(a)), np.append(np.arange(head), ends + len(b)))
+    a, b = a[head : len(a) - tail], b[head : len(b) - tail]
+    if not len(a) or not len(b):
+        return whole
     table = np.zeros((len(a) + 1, len(b) + 1), dtype=np.int32)
     for i, word in enumerate(a):
         table[i + 1, 1:] = np.maximum(table[i, 1:], np.where(b == word, table[i, :-1] + 1, 0))
@@ -200,8 +210,8 @@ def equal_words(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         else:
             i, j = i - 1, j - 1
             out.append((i, j))
-    found = np.array(out[::-1], dtype=np.int64).reshape(-1, 2)
-    return found[:, 0], found[:, 1]
+    found = np.array(out[::-1], dtype=np.int64).reshape(-1, 2) + head
+    return np.insert(whole[0], head, found[:, 0]), np.insert(whole[1], head, found[:, 1])
 
 
 def similar_parts(sizes: list[int], gaps: list[int]) -> list[tuple[int, int]]:

@@ -278,3 +278,14 @@ def test_passages_with_other_text_between_them_are_found_apart(spark):
         assert len(found[i]) == count
         # A word beside a passage may be equal by chance.
         assert all(abs(s - k * (words + gap)) <= 2 and abs(n - words) <= 4 for k, (s, n) in enumerate(found[i]))
+
+
+def test_passages_with_a_fifth_of_their_words_changed_are_found(spark):
+    rnd, texts = random.Random(8), []
+    for _ in range(300):
+        words = sentence(rnd, 50).split()
+        changed = set(rnd.sample(range(50), 10))
+        for copy in (words, [f"other{rnd.random()}" if i in changed else w for i, w in enumerate(words)]):
+            texts.append(" ".join([sentence(rnd, 60), *copy, sentence(rnd, 60)]))
+    got = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert sum({i, i + 1} <= got for i in range(0, 600, 2)) >= 0.97 * 300
