@@ -2,7 +2,8 @@
 
 Seeds are runs of words, thinned so that any long enough common run keeps one.
 Every seed is joined to its first occurrence in the corpus, never to all others,
-so a passage in many documents gives one match for each of them.  The matches
+so a passage in many documents gives one match for each of them.  Where the first
+document holds a seed again, that place is joined to the last document with it.  The matches
 of two documents are chained in order: a Fenwick tree finds the best chain to
 continue, with a cost for gaps.  The texts along a chain are then aligned and cut
 where they differ, which gives the passages' ends and their shares of equal words.
@@ -340,18 +341,24 @@ def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chain_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Aligned stretches between documents and the first occurrence of what they share."""
+    """Aligned stretches between documents and the first occurrence of what they share, or the last for the first document."""
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # Seeds are small beside the texts and read twice.
     found = written(texts.mapInArrow(_seed_rows, f"id {kind}, seed long, place int"), "seeds")
-    first = found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-    shared = written(first.filter("first.id < last").select("seed", "first"), "shared_seeds")
-    matches = found.join(shared.hint("merge"), "seed").select("id", F.col("first.id").alias("first"), "place", F.col("first.place").alias("first_place"))
+    place = F.struct("id", "place")
+    ends = found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    shared = written(ends.filter("first.id < last.id"), "shared_seeds")
+    other = F.when(F.col("id") > F.col("first.id"), F.col("first")).when(F.col("place") > F.col("first.place"), F.col("last"))
+    matches = (
+        found.join(shared.hint("merge"), "seed")
+        .withColumn("other", other)
+        .filter("other is not null")
+        .select("id", F.col("other.id").alias("first"), "place", F.col("other.place").alias("first_place"))
+    )
     order = ["id", "first", "place", "first_place"]
     chained = (
-        matches.filter("id > first")
-        .repartition("id")
+        matches.repartition("id")
         .sortWithinPartitions(*order)
         .mapInArrow(_chain_rows, f"id {kind}, first {kind}, xs array<int>, ys array<int>")
     )

@@ -289,3 +289,12 @@ def test_passages_with_a_fifth_of_their_words_changed_are_found(spark):
             texts.append(" ".join([sentence(rnd, 60), *copy, sentence(rnd, 60)]))
     got = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
     assert sum({i, i + 1} <= got for i in range(0, 600, 2)) >= 0.97 * 300
+
+
+def test_a_passage_is_found_wherever_the_first_document_repeats_it(spark):
+    rnd = random.Random(10)
+    shared = sentence(rnd, 80)
+    texts = [" ".join([shared, sentence(rnd, 150), shared, sentence(rnd, 90), shared]), f"{sentence(rnd, 20)} {shared}"]
+    got = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    found = sorted((r.doc_id, r.other_id, round(r.start_word, -1), round(r.n_words, -1)) for r in got)
+    assert found == [(0, 1, 0, 80), (0, 1, 230, 80), (0, 1, 400, 80), (1, 0, 20, 80)]
