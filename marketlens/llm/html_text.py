@@ -4,7 +4,8 @@ Every element's subtree is hashed.  Spark counts for each host on how many
 different pages a subtree stands; subtrees that recur on a large share of them
 belong to the site's template and are deleted.  Elements whose tag or class
 names them as menu, advert, form, comment and so on go as well, since their
-text may change from page to page.
+text may change from page to page.  Where only a part of a name says so, or the
+tag is a form, the element stays if it holds most of the page's text.
 
 A page is parsed once, into pieces of text and the places of its subtrees among
 them; templates are then cut out of the pieces.
@@ -34,7 +35,7 @@ INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 FURNITURE = frozenset(
-    "head nav footer aside form script style noscript template iframe svg canvas object button select textarea dialog menu".split()
+    "head nav footer aside script style noscript template iframe svg canvas object button select textarea dialog menu".split()
 )
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -42,6 +43,8 @@ FURNITURE_NAMES = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
+#: Names with one of these tell how a page is laid out, not what the element is: has-sidebar, ad-free.
+LAYOUT_WORDS = frozenset("has no not non with without free open closed enabled disabled".split())
 ARTICLE = frozenset(("article", "main"))
 #: Subtrees of these are never template: they hold single words, or the page's own text.
 UNHASHED = INLINE | ARTICLE | {"html", "body"}
@@ -53,10 +56,15 @@ BREAK = "\n"
 class PageText(HTMLParser):
     """Collects text pieces of a page; an element that turns out unwanted takes back the pieces since its start."""
 
-    def __init__(self):
+    def __init__(self, spared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.spared = spared  # numbers of elements that are no furniture, whatever their names
+        self.elements = 0
+        self.chars = 0  # of all text outside certain furniture
+        self.doubtful: list[tuple[int, int, bool]] = []  # number, characters, whether it holds the main element
+        self.mains = 0
         self.pieces: list[str] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, pieces before it, whether it is furniture
+        self.open: list[tuple[str, int, int, tuple[int, int, int]]] = []  # tag, pieces before it, furniture, counts before it
         self.subtrees: list[tuple[int, int, int]] = []  # hash, first piece, end of its pieces
         self.articles: list[tuple[int, int]] = []
 
@@ -71,7 +79,10 @@ class PageText(HTMLParser):
                 if self.open[at][0] not in INLINE and self.open[at][0] not in ("td", "th"):
                     break
         if tag not in VOID:
-            self.open.append((tag, len(self.pieces), self._is_furniture(tag, dict(attrs))))
+            self.elements += 1
+            furniture = 0 if self.elements in self.spared else self._furniture(tag, dict(attrs))
+            self.open.append((tag, len(self.pieces), furniture, (self.elements, self.chars, self.mains)))
+            self.mains += tag == "main"
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -83,23 +94,33 @@ class PageText(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
+        self.chars += len(data.strip())
 
     def close(self) -> None:
         super().close()
         self._close(0)
 
-    def _is_furniture(self, tag: str, attrs: dict) -> bool:
-        if tag in FURNITURE or tag == "header" and not any(t in ARTICLE for t, _, _ in self.open):
-            return True
-        if tag in ("html", "body"):
-            return False
-        named = re.split(r"[^a-z0-9]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return not FURNITURE_NAMES.isdisjoint(named) or (attrs.get("role") or "").lower() in FURNITURE_ROLES
+    def _furniture(self, tag: str, attrs: dict) -> int:
+        """2 for furniture, 1 if the element may also be a wrapper of the page's text, else 0."""
+        if tag in FURNITURE or tag == "header" and not any(t in ARTICLE for t, *_ in self.open):
+            return 2
+        if tag in ("html", "body", "main"):
+            return 0
+        own = (attrs.get("id") or "").lower()
+        names = [re.findall(r"[a-z0-9]+", name) for name in f"{attrs.get('class') or ''} {own}".lower().split()]
+        listed = [not FURNITURE_NAMES.isdisjoint(name) and LAYOUT_WORDS.isdisjoint(name) for name in names]
+        if any(listed):
+            return 2 if own in FURNITURE_NAMES or all(FURNITURE_NAMES.issuperset(name) for name in names) else 1
+        return int(tag == "form" or (attrs.get("role") or "").lower() in FURNITURE_ROLES)
 
     def _close(self, at: int) -> None:
         while len(self.open) > at:
-            tag, start, unwanted = self.open.pop()
-            if unwanted:
+            tag, start, furniture, (number, chars, mains) = self.open.pop()
+            if furniture == 1:
+                self.doubtful.append((number, self.chars - chars, self.mains > mains))
+            elif furniture:
+                self.chars, self.mains = chars, mains
+            if furniture:
                 del self.pieces[start:]
                 self.articles = [span for span in self.articles if span[1] <= start]
                 while self.subtrees and self.subtrees[-1][1] >= start:
@@ -121,9 +142,15 @@ def joined_text(pieces: list[str], articles: Iterable[tuple[int, int]], cut: Ite
 
 
 def read_page(html: bytes) -> PageText:
+    text = html.decode("utf-8", "replace")
     page = PageText()
-    page.feed(html.decode("utf-8", "replace"))
+    page.feed(text)
     page.close()
+    # Only the whole page tells which elements hold most of it.
+    if spared := frozenset(n for n, chars, has_main in page.doubtful if has_main or 2 * chars > page.chars):
+        page = PageText(spared)
+        page.feed(text)
+        page.close()
     return page
 
 

@@ -230,6 +230,24 @@ def test_page_text(spark):
     assert not html_text.main_text(table.limit(0)).count()
 
 
+def test_wrappers_of_the_page_are_no_furniture():
+    body = "<h1>Bread</h1><p>Flour, water, salt and time are all it takes.</p>"
+    wanted = "Bread Flour, water, salt and time are all it takes."
+    for tag, names in (
+        ("div", 'class="content has-sidebar"'),
+        ("main", 'class="no-sidebar"'),
+        ("div", 'id="page" class="ad-free"'),
+        ("div", 'class="layout banner"'),
+        ("form", 'action="page.aspx"'),
+    ):
+        for inner in (body, f"<article>{body}</article>"):
+            page = f"<div class='site-nav'>Home News</div><{tag} {names}>{inner}<div class='sidebar-left'>Latest</div></{tag}><form>Search</form>"
+            assert text_of(f"<html><body>{page}</body></html>") == wanted
+    long = "<p>I disagree with all of it.</p>" * 9
+    assert text_of(f"<form><main>{body}</main></form><div id='comments' class='comments-area'>{long}</div>") == wanted
+    assert text_of(f"{body}<div id='comments' class='comments-area'>{long}</div><div class='cookie-notice'>{long}</div>") == wanted
+
+
 def test_token_counts_equal_greedy_matching(docs, rows, nothing):
     vocabulary = [b"a", b"b", b"c", b" ", b"ab", b"abc", b"abcab", b"bca", b"cc", b" ab", b" abcc"]
     automaton = token_counts.LongestMatch(vocabulary)
