@@ -31,13 +31,14 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def interleave(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that holds every source in its share."""
-    return mixing.in_mixed_order(docs)
+    """All documents, with ``mix_position``: reading by it holds every source in its share."""
+    return mixing.mix(docs).drop("mix_slot", "mix_phase")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of fixed length."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE))
+    """Token ids of all documents in sequences of fixed length, in the order of the mixture."""
+    # Files are not read in the order in which they were written, so the rows are sorted here.
+    return packing.pack(docs.orderBy("mix_position"), os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE))
 
 
 STAGES = [

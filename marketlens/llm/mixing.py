@@ -148,11 +148,6 @@ def mix(
     )
 
 
-def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` sorted into the mixture, with their columns unchanged."""
-    return mix(docs, **options).orderBy("mix_position").select(*docs.columns)
-
-
 def mixed_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a mixture that lifts small sources."""
     return mix(read_documents(spark, folder).select("doc_id", "source", "n_chars"))

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import exact_dedup, html_text, line_frequency, mixing, near_dedup, packing, passages, quality, sharding, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -174,6 +175,17 @@ def test_mixture_stays_within_a_block_of_its_shares(docs, rows, nothing):
     assert not mixing.mix(nothing).count()
 
 
+def test_sequences_follow_the_mixture_whatever_the_order_of_files(spark, scratch):
+    # Every text fills a window and leaves a rest.
+    rows = [(i, "a b " * (550 + 7 * i), "en", "small" if i % 10 == 0 else "large", 0) for i in range(80)]
+    mixed = corpus_pipeline.interleave(spark, spark.createDataFrame(rows, DOCS), "")
+    mixed.repartition(6, "doc_id").write.parquet(f"{scratch}/mixed")
+    stored = spark.read.parquet(f"{scratch}/mixed")
+    position = {r.doc_id: r.mix_position for r in stored.collect()}
+    packed = corpus_pipeline.pack(spark, stored, "").filter("start = 0").orderBy("sequence_id").collect()
+    assert len(packed) == 80 and [position[r.doc_id] for r in packed] == sorted(position.values())
+
+
 def test_surface_counts_and_boilerplate(spark, nothing):
     rnd = random.Random(9)
     for _ in range(40):
