@@ -1,8 +1,8 @@
 """Quality rules: surface rules for a text, and removal of lines that a host repeats everywhere.
 
 A line counts as boilerplate of its host (the document's source) if it stands
-in a large share of the host's distinct documents.  Exact copies of a document
-count once, so that a clean text which was crawled often does not turn into
+in several of the host's distinct documents, however many others the host has.
+Exact copies of a document count once, so that a clean text which was crawled often does not turn into
 boilerplate.  Documents that lose most of their words with such lines are
 rejected.
 """
@@ -26,9 +26,8 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
-#: A line is boilerplate from this many distinct documents of a host, if they are also this share of them.
+#: A line is boilerplate from this many distinct documents of a host.
 MIN_LINE_DOCS = 10
-MIN_LINE_SHARE = 0.1
 #: A document is rejected when boilerplate lines hold more than this share of its words.
 MAX_LOST_SHARE = 0.5
 
@@ -108,16 +107,13 @@ def surfaces(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Data
 
 
 def boilerplate_lines(table: DataFrame) -> DataFrame:
-    """(b_host, b_line): the lines that stand in a large share of their host's distinct documents."""
+    """(b_host, b_line): the lines that stand in ``MIN_LINE_DOCS`` or more of their host's distinct documents."""
     # Copies fall together before a line's documents are counted, on the mappers first.
     lines = table.select("host", "content", F.inline("lines")).select("host", "line", "content").distinct()
-    hosts = table.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
     found = (
         lines.groupBy("host", "line")
         .count()
         .filter(F.col("count") >= MIN_LINE_DOCS)
-        .join(hosts.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h")))
-        .filter(F.col("count") >= MIN_LINE_SHARE * F.col("host_docs"))
         .select(F.col("host").alias("b_host"), F.col("line").alias("b_line"))
     )
     # Written first, so that the next plan knows its size and broadcasts it only if it is small.
@@ -159,6 +155,12 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+@F.udf(T.LongType())
+def _content(text):
+    """The hash of a text that ``surfaces`` gives as ``content``."""
+    return xxhash.xxh3_64_intdigest((text or "").encode("utf-8", "replace")) - 2**63
+
+
 @F.udf(T.StringType())
 def _without_lines(text, boilerplate):
     """The text without these lines; null if the document is rejected."""
@@ -177,11 +179,18 @@ def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Other columns are unchanged.  An empty table gives an empty result.
     """
-    lines = boilerplate_lines(surfaces(docs, id_col, text_col, host_col))
-    # A line needs a fixed share of the documents, so a host's list is at most as long as ten of them are on average.
-    lists = written(lines.groupBy(F.col("b_host").alias("__host")).agg(F.collect_list("b_line").alias("__lines")), "host_lines")
+    table = surfaces(docs, id_col, text_col, host_col)
+    # A large host has very many such lines, so each text gets only those that it holds.
+    found = (
+        table.select("host", "content", F.inline("lines"))
+        .join(boilerplate_lines(table), (F.col("line") == F.col("b_line")) & F.col("host").eqNullSafe(F.col("b_host")))
+        .groupBy(F.col("host").alias("__host"), F.col("content").alias("__text"))
+        .agg(F.collect_set("line").alias("__lines"))
+    )
+    lists = written(found, "text_lines")
     return (
-        docs.join(lists, F.col(host_col).eqNullSafe(F.col("__host")), "left")
+        docs.withColumn("__content", _content(text_col))
+        .join(lists, (F.col("__content") == F.col("__text")) & F.col(host_col).eqNullSafe(F.col("__host")), "left")
         .withColumn(text_col, _without_lines(text_col, "__lines"))
         .filter(F.col(text_col).isNotNull())
         .select(*docs.columns)

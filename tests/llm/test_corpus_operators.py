@@ -207,6 +207,11 @@ def test_surface_counts_and_boilerplate(spark, nothing):
     cleaned = {r.doc_id: r.text for r in line_frequency.drop_boilerplate(table).collect()}
     assert cleaned == {i: texts[i].split("\n")[0] for i in range(15)}
     assert line_frequency.drop_boilerplate(nothing).columns == nothing.columns
+    # The same lines in a source that has many other documents.
+    others = [(100 + i, sentence(rnd, 30), "en", "s", 0) for i in range(400)]
+    large = table.unionByName(spark.createDataFrame(others, DOCS))
+    assert {r for r in line_frequency.judge_lines(large).collect() if (r.doc_id or 0) < 100} == set(got.values())
+    assert {r.doc_id: r.text for r in line_frequency.drop_boilerplate(large).collect() if r.doc_id < 100} == cleaned
 
 
 def test_quality_separates_held_out_labels(spark, data_dir, nothing):
