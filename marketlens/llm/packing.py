@@ -13,6 +13,7 @@ cutting their pieces, so a task leaves one padded window at most.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -37,15 +38,25 @@ LONG_SPACES = re.compile(f"(?<!{SPACE})({SPACE}{{{LONG_RUN},}}(?={SPACE}|\\Z))")
 
 
 class ByteTokens:
-    """Byte-level BPE from a file of token ranks; special strings in a text are ordinary text."""
+    """Byte-level BPE from a file of token ranks; the tokens added in the JSON file beside it keep their own ids."""
 
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as tokenizer:
+            self.added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> list[int]:
+        parts = self.at_added.split(text)
+        if len(parts) == 1:
+            return self._ordinary(text)
+        return [i for at, part in enumerate(parts) for i in ([self.added[part]] if at % 2 else self._ordinary(part))]
+
+    def _ordinary(self, text: str) -> list[int]:
         if len(text) < LONG_RUN:
             return self.words.encode_ordinary(text)
         # The split pattern makes all but the last space of a run one piece, so a text can be cut there.
@@ -109,7 +120,8 @@ def pack(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str
     ``sequence_id`` and ``offset`` (place in the sequence).  Every document ends
     with token 0, so a null or empty text gives one piece of one token.
     Repeated rows and null ids are packed like others; an empty table gives an
-    empty result.  Executors read ``rank_file``, so it must lie on each of them.
+    empty result.  Executors read ``rank_file`` and the JSON file of the same name,
+    so both must lie on each of them.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 

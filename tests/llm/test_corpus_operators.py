@@ -115,7 +115,9 @@ def test_packing_is_a_round_trip(docs, rows, nothing):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    marked = ["see <|endoftext|> here", "<|endoftext|><|endoftext|>  x \n<|endoftext|>", "<|endoftext|", "a  <|endoftext|>" * 900]
+    rows = [*rows, *((100 + i, t, "en", "s1", len(t)) for i, t in enumerate(marked))]
+    docs = docs.sparkSession.createDataFrame(rows, DOCS).repartition(5)
     got = packing.pack(docs, RANKS).collect()
     ids = {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows}
     assert sum(r.length for r in got) == sum(len(ids[r[0]]) for r in rows)
