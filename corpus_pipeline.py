@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.llm import exact_dedup, mixing, near_dedup, packing, quality
 from marketlens.session import written
 
+#: Documents count as near copies when they share this many hundredths of their shingles.
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose labelled neighbours are good enough."""
@@ -27,7 +30,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of near copies."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(docs, link_percent=NEAR_COPY_PERCENT)
 
 
 def interleave(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

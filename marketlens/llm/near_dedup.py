@@ -3,8 +3,9 @@
 Two small collections of minhash groups are computed for each document.  Every
 pair of a group from the first and one from the second is the key of a table,
 so 2 x 8 groups of 3 minhashes serve 64 tables of 6: the minhashes needed grow
-with the square root of the number of tables.  A pair of documents at the
-threshold shares a table with a probability of about 0.999.
+with the square root of the number of tables.  There are as many groups as it
+takes for a pair of documents at the threshold to share a table with a
+probability of 0.999.
 
 Documents with the same shingle set are one node.  Nodes that meet in a table
 are joined to families.  Inside a family every link is decided exactly, on full
@@ -31,7 +32,7 @@ from marketlens.session import written
 SHINGLE_WORDS = 5
 #: Documents are linked when their intersection holds this many hundredths of their union.
 LINK_PERCENT = 85
-GROUPS = 8
+MIN_RECALL = 0.999
 GROUP_HASHES = 3
 BLOCK_DOCS = 256
 #: Shingles counted at once in a block pair; bounds the size of the incidence matrix.
@@ -46,17 +47,25 @@ def shingles(text: bytes, codes: WordCodes) -> np.ndarray:
     return np.unique(window_codes(codes.array(words), min(SHINGLE_WORDS, len(words))))
 
 
-def minhash_groups(found: np.ndarray) -> np.ndarray:
+def groups_for(link_percent: int) -> int:
+    """Groups in each collection, so that a pair at the threshold meets with a probability of ``MIN_RECALL``."""
+    differs, groups = 1 - (link_percent / 100) ** GROUP_HASHES, 1
+    while (1 - differs**groups) ** 2 < MIN_RECALL:
+        groups += 1
+    return groups
+
+
+def minhash_groups(found: np.ndarray, count: int) -> np.ndarray:
     """One number for each group of minhashes, both collections after each other."""
-    least = np.array([(found * factor).min() for factor in odd_factors(2 * GROUPS * GROUP_HASHES, 4)], dtype=np.uint64)
+    least = np.array([(found * factor).min() for factor in odd_factors(2 * count * GROUP_HASHES, 4)], dtype=np.uint64)
     return window_codes(least, GROUP_HASHES)[::GROUP_HASHES]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], group_count: int) -> Iterator[pa.RecordBatch]:
     codes = WordCodes()
     for batch in slices(batches):
         sets = [shingles(text, codes) for text in column_bytes(batch, "text")]
-        groups = [minhash_groups(s).view(np.int64) if len(s) else None for s in sets]
+        groups = [minhash_groups(s, group_count).view(np.int64) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
@@ -101,7 +110,7 @@ def forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             yield from ((int(member), start) for member in np.flatnonzero(reached) if member != start)
 
 
-def _confirm(group: pa.Table) -> pa.Table:
+def _confirm(group: pa.Table, link_percent: int) -> pa.Table:
     """Links inside two blocks of a family."""
     codes = WordCodes()
     ids = group.column("id")
@@ -109,17 +118,17 @@ def _confirm(group: pa.Table) -> pa.Table:
     sets = [shingles(text or b"", codes) for text in texts]
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
     both = shared_counts(sets).astype(np.float64)
-    linked = 100 * both >= LINK_PERCENT * (sizes[:, None] + sizes[None, :] - both)
+    linked = 100 * both >= link_percent * (sizes[:, None] + sizes[None, :] - both)
     pairs = np.array(list(forest(linked & (both > 0))), dtype=np.int64).reshape(-1, 2)
     return pa.table({"a": ids.take(pairs[:, 0]), "b": ids.take(pairs[:, 1])})
 
 
-def families(nodes: DataFrame) -> DataFrame:
+def families(nodes: DataFrame, group_count: int) -> DataFrame:
     """(id, component) of nodes that meet in a table, from their ``groups``."""
     tables = F.flatten(
         F.transform(
-            F.slice("groups", 1, GROUPS),
-            lambda x, i: F.transform(F.slice("groups", GROUPS + 1, GROUPS), lambda y, j: F.xxhash64(i, j, x, y)),
+            F.slice("groups", 1, group_count),
+            lambda x, i: F.transform(F.slice("groups", group_count + 1, group_count), lambda y, j: F.xxhash64(i, j, x, y)),
         )
     )
     keys = nodes.select("id", F.explode(tables).alias("key"))
@@ -127,19 +136,21 @@ def families(nodes: DataFrame) -> DataFrame:
     return components(keys.join(hubs.drop("last"), "key").filter("id > hub").select("id", "hub"))
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", link_percent: int = LINK_PERCENT) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents whose shingle sets reach the threshold are linked;
+    Documents are linked when their shingle sets share ``link_percent`` hundredths
+    of their union;
     ``component_id`` is the smallest id reachable and the document that carries
     it is kept.  Null and empty texts are linked with nothing.  Rows with a null
     id are kept and linked with nothing; rows that share an id count as one
     node.  An empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    group_count = groups_for(link_percent)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = written(
-        texts.mapInArrow(_signatures, f"id {kind}, n_shingles long, content binary, groups array<long>"), "signatures"
+        texts.mapInArrow(lambda batches: _signatures(batches, group_count), f"id {kind}, n_shingles long, content binary, groups array<long>"), "signatures"
     )
     same = (
         signed.filter("id is not null and n_shingles > 0")
@@ -147,7 +158,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .agg(F.min("id").alias("node"), F.first("groups").alias("groups"))
     )
     nodes = written(same, "nodes")
-    family = written(families(nodes.select(F.col("node").alias("id"), "groups")), "families")
+    family = written(families(nodes.select(F.col("node").alias("id"), "groups"), group_count), "families")
     blocks = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
     members = family.join(blocks, "component").withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
     block_pairs = (
@@ -156,7 +167,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "text", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    links = block_pairs.groupBy("component", "low", "high").applyInArrow(_confirm, f"a {kind}, b {kind}")
+    links = block_pairs.groupBy("component", "low", "high").applyInArrow(
+        lambda group: _confirm(group, link_percent), f"a {kind}, b {kind}"
+    )
     linked = components(links)
     reach = nodes.drop("groups").join(linked.withColumnRenamed("id", "node"), "node", "left").select(
         "content", F.coalesce("component", "node").alias("component_id")
@@ -173,9 +186,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", link_percent: int = LINK_PERCENT) -> DataFrame:
     """One document of each group of near copies, with its columns unchanged."""
-    gone = near_copies(docs, id_col, text_col).filter(~F.col("kept")).select(id_col)
+    gone = near_copies(docs, id_col, text_col, link_percent).filter(~F.col("kept")).select(id_col)
     return docs.join(gone, id_col, "left_anti")
 
 

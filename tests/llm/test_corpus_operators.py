@@ -93,6 +93,16 @@ def test_near_copies_equal_all_pairs(docs, rows, nothing):
     assert not near_dedup.near_copies(nothing).count()
 
 
+def test_near_copies_from_a_lower_limit(spark):
+    # 200 and 206 shingles, 183 of them shared: a similarity of 0.82.
+    words = [f"w{i}" for i in range(204)]
+    texts = [" ".join(words), " ".join([*words[:187], *(f"v{i}" for i in range(23))])]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert near_dedup.near_copies(table).filter("kept").count() == 2
+    assert near_dedup.near_copies(table, link_percent=80).filter("kept").count() == 1
+    assert corpus_pipeline.keep_dissimilar(spark, table, "").count() == 1
+
+
 def test_shards_are_even_and_whole(docs, rows, nothing):
     got = sharding.shard(docs, 8).collect()
     assert Counter(r[:5] for r in got) == Counter(rows)
