@@ -1,4 +1,4 @@
-"""Quality rules: surface rules for a text, and removal of lines that a host repeats everywhere.
+"""Quality rules: surface rules for a text, and removal of lines that a host repeats.
 
 A line counts as boilerplate of its host (the document's source) if it stands
 in several of the host's distinct documents, however many others the host has.
