@@ -14,8 +14,11 @@ import codecs
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁".encode()
 REPLACEMENT = "�".encode()
 WORDS = re.compile(rb" *[^ ]+| +")
+#: Where no piece joins ASCII letters to other ASCII characters, words can be cut between them.
+LETTERS_ALONE = re.compile(rb" *(?:[A-Za-z]++(?![\x80-\xff])|[^ A-Za-z\x80-\xff]++(?![\x80-\xff])|[^ ]+)| +")
+LETTERS_JOINED = re.compile(r"[A-Za-z][!-@\[-`{-~\0-\x1f\x7f]|[!-@\[-`{-~\0-\x1f\x7f][A-Za-z]")
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 BPE = 2
 #: Up to this many characters, searching all pairs for the best is faster than a queue.
@@ -115,7 +121,7 @@ def malformed(text: bytes) -> list[tuple[int, int, bytes]]:
 class Pieces:
     """Encoder and decoder of a SentencePiece model of the BPE kind."""
 
-    def __init__(self, model: bytes, word_limit: int = 1_000_000):
+    def __init__(self, model: bytes, word_limit: int = 500_000):
         from sentencepiece import sentencepiece_model_pb2
 
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -128,6 +134,7 @@ class Pieces:
             raise ValueError("only BPE models with marks before words and without user-defined or unused pieces are supported")
         if not self.spec.escape_whitespaces or any(" " in name.lstrip(" ") for name in self.ids):
             raise ValueError("only models whose pieces end at a space are supported")
+        self.split = WORDS if any(map(LETTERS_JOINED.search, self.ids)) else LETTERS_ALONE
         self.unknown = kinds.index(UNKNOWN)
         self.byte_ids = [kinds.index(BYTE) + b for b in range(256)] if BYTE in kinds else None
         surface = {UNKNOWN: trainer.unk_surface, CONTROL: ""}
@@ -136,7 +143,7 @@ class Pieces:
         self.control = frozenset(i for i, k in enumerate(kinds) if k == CONTROL)
         self.lengths = np.array([len(s) for s in self.surfaces], dtype=np.int64)
         self.characters = CharacterMap(self.spec.precompiled_charsmap)
-        self.word_limit, self.words = word_limit, {}
+        self.words = WordIds(self, word_limit)
 
     def normalised(self, text: bytes) -> list[Edited]:
         """Steps from a text to the one that is split; the last holds the result."""
@@ -150,37 +157,30 @@ class Pieces:
             steps.append(Edited(steps[-1].text, [(0, 0, b" ")]))
         return steps
 
-    def word_ids(self, word: bytes) -> bytes:
-        """Ids of one word with the spaces before it, as 32-bit integers."""
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= self.word_limit:
-                self.words.clear()
-            ids: list[int] = []
-            for piece in self._merge(word.decode()):
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                else:
-                    ids += [self.byte_ids[b] for b in piece.encode()] if self.byte_ids else [self.unknown]
-            found = np.array(ids, dtype="<i4").tobytes()
-            if len(word) < 100:
-                self.words[word] = found
-        return found
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of one word with the spaces before it."""
+        ids: list[int] = []
+        for piece in self._merge(word):
+            if (known := self.ids.get(piece)) is not None:
+                ids.append(known)
+            else:
+                ids += [self.byte_ids[b] for b in piece.encode()] if self.byte_ids else [self.unknown]
+        return ids
 
     def _merge(self, word: str) -> list[str]:
         """Characters joined into pieces: always the pair whose piece scores best, the leftmost of equals."""
         if len(word) > SHORT_WORD:
             return self._merge_long(word)
-        pieces, scores = list(word), self.scores
-        pairs = [scores.get(a + b, NEVER) for a, b in zip(pieces, pieces[1:])]
+        pieces, score = list(word), self.scores.get
+        pairs = list(map(score, map(add, pieces, pieces[1:]), repeat(NEVER)))
         while pairs and (best := min(pairs)) < NEVER:
             at = pairs.index(best)
-            pieces[at] += pieces.pop(at + 1)
+            joined = pieces[at] = pieces[at] + pieces.pop(at + 1)
             del pairs[at]
             if at < len(pairs):
-                pairs[at] = scores.get(pieces[at] + pieces[at + 1], NEVER)
+                pairs[at] = score(joined + pieces[at + 1], NEVER)
             if at:
-                pairs[at - 1] = scores.get(pieces[at - 1] + pieces[at], NEVER)
+                pairs[at - 1] = score(pieces[at - 1] + joined, NEVER)
         return pieces
 
     def _merge_long(self, word: str) -> list[str]:
@@ -214,11 +214,12 @@ class Pieces:
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Ids, and their borders in bytes of ``text``: id i stands for ``text[borders[i]:borders[i + 1]]``."""
         steps = self.normalised(text)
-        ids = np.frombuffer(b"".join(map(self.word_ids, WORDS.findall(steps[-1].text))), dtype="<i4")
+        words = self.split.findall(steps[-1].text)
+        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32)
         if self.byte_ids:
             borders = np.append(0, np.cumsum(self.lengths[ids]))
         else:  # an unknown character may have any length, so the pieces are counted anew
-            pieces = [p for word in WORDS.findall(steps[-1].text) for p in self._merge(word.decode())]
+            pieces = [p for word in words for p in self._merge(word.decode())]
             borders = np.append(0, np.cumsum([len(p.encode()) for p in pieces], dtype=np.int64))
         for step in reversed(steps):
             borders = step.before(borders)
@@ -232,6 +233,22 @@ class Pieces:
         return Edited(text, malformed(text)).text.decode()
 
 
+class WordIds(dict):
+    """Ids of the words met before, as bytes of 32-bit integers; forgotten when there are ``limit`` of them."""
+
+    def __init__(self, pieces: Pieces, limit: int):
+        super().__init__()
+        self.pieces, self.limit = pieces, limit
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = array("i", self.pieces.word_ids(word.decode())).tobytes()
+        if len(self) >= self.limit:
+            self.clear()
+        if len(word) <= SHORT_WORD:
+            self[word] = ids
+        return ids
+
+
 @lru_cache(maxsize=1)
 def load(model_file: str) -> Pieces:
     """The model of a file; kept, with the words it has met, between the tasks of a worker."""
@@ -272,7 +289,10 @@ def decode(rows: DataFrame, model_file: str, ids_col: str = "ids", text_col: str
         pieces = load(model_file)
         for batch in slices(batches):
             at = batch.schema.get_field_index(ids_col)
-            texts = pa.array([pieces.decode(ids or []) for ids in batch.column(at).to_pylist()], pa.string())
+            # Null lists have no length of their own.
+            lists = batch.column(at)
+            ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+            texts = pa.array([pieces.decode(part.tolist()) for part in np.split(ids, ends[:-1])], pa.string())
             kept = [i for i in range(batch.num_columns) if i != at]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in kept), texts], [*(batch.schema.names[i] for i in kept), text_col]

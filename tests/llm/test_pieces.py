@@ -87,4 +87,6 @@ def test_documents(spark, library):
     assert sorted((r.doc_id or -1, r.ids) for r in encoded.collect()) == sorted((i or -1, library.encode(t or "")) for i, t in rows)
     back = pieces.decode(encoded.drop("borders"), MODEL).collect()
     assert sorted((r.doc_id or -1, r.text) for r in back) == sorted((i or -1, library.decode(library.encode(t or ""))) for i, t in rows)
+    no_ids = spark.createDataFrame([(1, [5, 6]), (2, None), (3, [])], "doc_id long, ids array<int>").coalesce(1)
+    assert [r.text for r in pieces.decode(no_ids, MODEL).collect()] == [library.decode([5, 6]), "", ""]
     assert not pieces.encode(docs.limit(0), MODEL).count()
