@@ -93,16 +93,19 @@ class Edited:
             shift += len(new) - (end - start)
             done = end
         self.text = b"".join([*parts, text[done:]])
-        self.places = np.array(places, dtype=np.int64).reshape(-1, 4).T
+        self.places = places
 
     def before(self, at: np.ndarray) -> np.ndarray:
-        """Places in the text before; a place within a replacement leads to the start of what was replaced."""
-        if not self.places.size:
+        """Places in the text before, from sorted ones in this; one within a replacement leads to the start of what was replaced."""
+        if not self.places:
             return at
-        starts, ends, old_starts, old_ends = self.places
-        last = np.searchsorted(starts, at, "right") - 1
-        moved = np.where(at < ends[last], old_starts[last], old_ends[last] + at - ends[last])
-        return np.where(last < 0, at, moved)
+        out = at.copy()
+        starts, ends, _, _ = zip(*self.places)
+        firsts, afters = np.searchsorted(at, starts).tolist(), np.searchsorted(at, ends).tolist()
+        for (_, end, old_start, old_end), first, after, following in zip(self.places, firsts, afters, [*firsts[1:], len(at)]):
+            out[first:after] = old_start
+            out[after:following] += old_end - end
+        return out
 
 
 def malformed(text: bytes) -> list[tuple[int, int, bytes]]:
@@ -121,7 +124,7 @@ def malformed(text: bytes) -> list[tuple[int, int, bytes]]:
 class Pieces:
     """Encoder and decoder of a SentencePiece model of the BPE kind."""
 
-    def __init__(self, model: bytes, word_limit: int = 500_000):
+    def __init__(self, model: bytes, word_limit: int = 1_000_000):
         from sentencepiece import sentencepiece_model_pb2
 
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -159,8 +162,13 @@ class Pieces:
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of one word with the spaces before it."""
+        pieces = self._merge(word)
+        try:
+            return [self.ids[piece] for piece in pieces]
+        except KeyError:
+            pass  # some characters are in no piece
         ids: list[int] = []
-        for piece in self._merge(word):
+        for piece in pieces:
             if (known := self.ids.get(piece)) is not None:
                 ids.append(known)
             else:
