@@ -3,8 +3,8 @@
 A person (``customer_unique_id``) may own many ``customer_id``s.  Only paid,
 non-canceled orders count; the recency anchor is the latest purchase among
 all non-canceled orders, paid or not.  Scores are exact quintiles of each
-metric (ties broken by person id), computed with the distributed rank so no
-single task ever holds every person.
+metric (ties broken by person id), found by counting, so people are never
+sorted.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import ntile_of_rank, with_global_ranks
+from marketlens.operators.tiles import with_tiles
 from marketlens.plans.cleaning import CleanTables, clean_tables
+from marketlens.session import written
 
 # Segment rules: (label, allowed recency scores, allowed frequency scores).
 # The first rule that holds wins; a person matching none is 'Others'.
@@ -82,13 +83,8 @@ def segment_of(recency_score: Column, frequency_score: Column) -> Column:
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Quintile scores per metric (ties by person id) and the three-digit ``RFM_SCORE``."""
-    scored = with_global_ranks(
-        metrics,
-        {f"__{m}_rank": [m, "customer_unique_id"] for m in ("recency", "frequency", "monetary")},
-        total_col="__n",
-    )
-    for m in ("recency", "frequency", "monetary"):
-        scored = scored.withColumn(f"__{m}_tile", ntile_of_rank(f"__{m}_rank", "__n", tiles))
+    names = ("recency", "frequency", "monetary")
+    scored = with_tiles(written(metrics, "rfm_metrics"), {f"__{m}_tile": m for m in names}, "customer_unique_id", tiles)
     return scored.select(
         "customer_unique_id",
         "recency",
