@@ -59,7 +59,11 @@ def product_versions(clean: CleanTables) -> DataFrame:
 
 def dim_product(versions: DataFrame) -> DataFrame:
     """Warehouse product dimension: dense ``product_key`` by (product, start, price), price as double."""
-    keyed = with_global_rank(versions, list(VERSION_KEY), "product_key")
+    return product_rows(with_global_rank(versions, list(VERSION_KEY), "product_key"))
+
+
+def product_rows(keyed: DataFrame) -> DataFrame:
+    """Columns of the product dimension, from versions with ``product_key``."""
     return keyed.select(
         "product_key",
         "product_id",
@@ -85,7 +89,11 @@ def located_people(clean: CleanTables) -> DataFrame:
 
 def dim_customer(people: DataFrame) -> DataFrame:
     """Warehouse customer dimension: dense ``cust_key`` in person-id order."""
-    keyed = with_global_rank(people, ["customer_unique_id"], "cust_key")
+    return customer_rows(with_global_rank(people, ["customer_unique_id"], "cust_key"))
+
+
+def customer_rows(keyed: DataFrame) -> DataFrame:
+    """Columns of the customer dimension, from scored people with ``cust_key``."""
     return keyed.select(
         F.col("cust_key").cast("int").alias("cust_key"),
         "customer_unique_id",
