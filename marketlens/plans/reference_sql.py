@@ -265,6 +265,16 @@ QUERY_SQL = {
       SELECT c.order_year, c.order_month, c.customer_state, c.orders, c.buyers, r.revenue
       FROM cnt c LEFT JOIN rev r ON c.order_year = r.order_year AND c.order_month = r.order_month
        AND c.customer_state IS NOT DISTINCT FROM r.customer_state""",
+    "dashboard_cube": """
+      WITH rows AS (SELECT DISTINCT f.order_year, f.order_month, d."Segment", d.customer_state, f.order_id, f.cust_key, r.paid
+                    FROM fact f JOIN dim_customer d ON f.cust_key = d.cust_key LEFT JOIN order_revenue r ON f.order_id = r.order_id)
+      SELECT concat_ws(',', CASE WHEN grouping(order_year) = 0 THEN 'order_year' END,
+                       CASE WHEN grouping(order_month) = 0 THEN 'order_month' END,
+                       CASE WHEN grouping("Segment") = 0 THEN 'Segment' END,
+                       CASE WHEN grouping(customer_state) = 0 THEN 'customer_state' END) AS sliced_by,
+             order_year, order_month, "Segment", customer_state,
+             count(DISTINCT cust_key) AS buyers, count(DISTINCT order_id) AS orders, CAST(sum(paid) AS DOUBLE) AS revenue
+      FROM rows GROUP BY CUBE (order_year, order_month, "Segment", customer_state)""",
     "category_quarterly_sales": """
       SELECT concat(year(f.pd), '-Q', quarter(f.pd)) AS quarter_year, p.product_category_name,
              count(*) AS items_sold, count(DISTINCT f.order_id) AS orders, CAST(sum(f.price_dec) AS DOUBLE) AS item_revenue
