@@ -1,22 +1,25 @@
 """Main text of web pages, with what a site repeats on its pages removed.
 
-Every element's subtree is hashed.  Spark counts for each host on how many
-different pages a subtree stands; subtrees that recur on a large share of them
-belong to the site's template and are deleted.  Elements whose tag or class
-names them as menu, advert, form, comment and so on go as well, since their
-text may change from page to page.  Where only a part of a name says so, or the
-tag is a form, the element stays if it holds most of the page's text.
-
-A page is parsed once, into pieces of text and the places of its subtrees among
-them; templates are then cut out of the pieces.
+Every element's subtree is hashed, menus and footers included.  Spark counts for
+each host on how many different pages a subtree stands; subtrees that recur on a
+large share of them belong to the site's template and are deleted first.
+
+What changes from page to page is told by tags and names: menus, adverts, forms,
+comments.  Names also stand on elements that hold the article, so a name counts
+for nothing on a page where its elements together hold most of what is left.
+
+A page is parsed once, into pieces of text and the places of its elements among
+them; templates and furniture are then cut out of the pieces.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -42,31 +45,34 @@ FURNITURE_NAMES = frozenset(
     "disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Page builders put these on any element, so one never tells alone what the element is.
+WRAPPER_NAMES = frozenset("widget modal promo".split())
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Names with one of these tell how a page is laid out, not what the element is: has-sidebar, ad-free.
 LAYOUT_WORDS = frozenset("has no not non with without free open closed enabled disabled".split())
 ARTICLE = frozenset(("article", "main"))
 #: Subtrees of these are never template: they hold single words, or the page's own text.
 UNHASHED = INLINE | ARTICLE | {"html", "body"}
+#: These hold no text for readers, so it is dropped at once.
+SILENT = frozenset("head script style noscript template iframe svg canvas object".split())
+#: Names by number; 0 stands for a tag that is always furniture, 1 for forms and roles.
+NAMES = ["", "form", *sorted(FURNITURE_NAMES)]
 #: A start tag closes these open elements, as their end tags may be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BREAK = "\n"
 
 
 class PageText(HTMLParser):
-    """Collects text pieces of a page; an element that turns out unwanted takes back the pieces since its start."""
+    """Collects the text pieces of a page, and where its subtrees, articles and furniture lie among them."""
 
-    def __init__(self, spared: frozenset[int] = frozenset()):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.spared = spared  # numbers of elements that are no furniture, whatever their names
-        self.elements = 0
-        self.chars = 0  # of all text outside certain furniture
-        self.doubtful: list[tuple[int, int, bool]] = []  # number, characters, whether it holds the main element
-        self.mains = 0
         self.pieces: list[str] = []
-        self.open: list[tuple[str, int, int, tuple[int, int, int]]] = []  # tag, pieces before it, furniture, counts before it
+        self.open: list[tuple[str, int, tuple[int, int] | None, int]] = []  # tag, pieces before, furniture, mains before
+        self.mains = 0
         self.subtrees: list[tuple[int, int, int]] = []  # hash, first piece, end of its pieces
         self.articles: list[tuple[int, int]] = []
+        self.furniture: list[tuple[int, int, int, int]] = []  # first piece, end, name, whether the name alone decides
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -79,9 +85,7 @@ class PageText(HTMLParser):
                 if self.open[at][0] not in INLINE and self.open[at][0] not in ("td", "th"):
                     break
         if tag not in VOID:
-            self.elements += 1
-            furniture = 0 if self.elements in self.spared else self._furniture(tag, dict(attrs))
-            self.open.append((tag, len(self.pieces), furniture, (self.elements, self.chars, self.mains)))
+            self.open.append((tag, len(self.pieces), self._furniture(tag, dict(attrs)), self.mains))
             self.mains += tag == "main"
 
     def handle_endtag(self, tag: str) -> None:
@@ -94,75 +98,94 @@ class PageText(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
-        self.chars += len(data.strip())
 
     def close(self) -> None:
         super().close()
         self._close(0)
 
-    def _furniture(self, tag: str, attrs: dict) -> int:
-        """2 for furniture, 1 if the element may also be a wrapper of the page's text, else 0."""
+    def _furniture(self, tag: str, attrs: dict) -> tuple[int, int] | None:
+        """Number of the name that makes an element furniture, and 1 if it does so wherever it stands."""
         if tag in FURNITURE or tag == "header" and not any(t in ARTICLE for t, *_ in self.open):
-            return 2
+            return 0, 1
         if tag in ("html", "body", "main"):
-            return 0
+            return None
         own = (attrs.get("id") or "").lower()
         names = [re.findall(r"[a-z0-9]+", name) for name in f"{attrs.get('class') or ''} {own}".lower().split()]
-        listed = [not FURNITURE_NAMES.isdisjoint(name) and LAYOUT_WORDS.isdisjoint(name) for name in names]
-        if any(listed):
-            return 2 if own in FURNITURE_NAMES or all(FURNITURE_NAMES.issuperset(name) for name in names) else 1
-        return int(tag == "form" or (attrs.get("role") or "").lower() in FURNITURE_ROLES)
+        listed = {word for name in names if LAYOUT_WORDS.isdisjoint(name) for word in FURNITURE_NAMES.intersection(name)}
+        if listed:
+            telling = sorted(listed - WRAPPER_NAMES)
+            alone = own in FURNITURE_NAMES or all(FURNITURE_NAMES.issuperset(name) for name in names)
+            return NAMES.index((telling or sorted(listed))[0]), int(alone and bool(telling))
+        return (1, 0) if tag == "form" or (attrs.get("role") or "").lower() in FURNITURE_ROLES else None
 
     def _close(self, at: int) -> None:
         while len(self.open) > at:
-            tag, start, furniture, (number, chars, mains) = self.open.pop()
-            if furniture == 1:
-                self.doubtful.append((number, self.chars - chars, self.mains > mains))
-            elif furniture:
-                self.chars, self.mains = chars, mains
-            if furniture:
+            tag, start, furniture, mains = self.open.pop()
+            if tag in SILENT:
                 del self.pieces[start:]
-                self.articles = [span for span in self.articles if span[1] <= start]
-                while self.subtrees and self.subtrees[-1][1] >= start:
-                    self.subtrees.pop()
-            elif tag in ARTICLE:
+                continue
+            if furniture and (furniture[1] or self.mains == mains):  # names do not make furniture of the main element
+                self.furniture.append((start, len(self.pieces), *furniture))
+            if tag in ARTICLE:
                 self.articles = [span for span in self.articles if span[0] < start] + [(start, len(self.pieces))]
             elif tag not in UNHASHED and (text := " ".join("".join(self.pieces[start:]).split())):
                 subtree = xxhash.xxh3_64_intdigest(f"{tag} {text}") - 2**63
                 self.subtrees.append((subtree, start, len(self.pieces)))
 
 
-def joined_text(pieces: list[str], articles: Iterable[tuple[int, int]], cut: Iterable[tuple[int, int]] = ()) -> str:
-    """Text of the articles, or of the whole page where none is marked, without the stretches in ``cut``."""
+def _text(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
+def _without(pieces: list[str], spans: Iterable[tuple[int, int]]) -> list[str]:
     pieces = list(pieces)
-    for start, end in cut:
+    for start, end in spans:
         pieces[start:end] = [BREAK] * (end - start)
-    found = [text for span in articles if (text := " ".join("".join(pieces[slice(*span)]).split()))]
-    return " ".join(found or "".join(pieces).split())
+    return pieces
+
+
+def joined_text(page, template: Container[int] = ()) -> str:
+    """Main text of a parsed page, without the subtrees in ``template`` and without furniture.
+
+    Marked articles stand for the page if they hold most of its text.
+    """
+    left = _without(page.pieces, [(start, end) for subtree, start, end in page.subtrees if subtree in template])
+    left = _without(left, [(start, end) for start, end, name, _ in page.furniture if not name])
+    before = np.cumsum([0, *(len(piece.strip()) for piece in left)])
+    # An element that holds most of the text is a wrapper of the page, whatever its name.
+    named = [f for f in sorted(map(tuple, page.furniture)) if f[3] or 2 * (before[f[1]] - before[f[0]]) <= before[-1]]
+    held: Counter[int] = Counter()  # text by name; an element inside another of the same name counts once
+    ends: dict[int, int] = {}
+    for start, end, name, _ in named:
+        if start >= ends.get(name, 0):
+            held[name] += int(before[end] - before[start])
+            ends[name] = end
+    named = [(start, end) for start, end, name, alone in named if alone or 2 * held[name] <= before[-1]]
+    whole = _without(left, named)
+    text = _text(whole)
+    if not text:  # names that take away everything were no furniture
+        whole, text = left, _text(left)
+    marked = " ".join(part for start, end in page.articles if (part := _text(whole[start:end])))
+    return marked if 2 * len(marked) > len(text) else text
 
 
 def read_page(html: bytes) -> PageText:
-    text = html.decode("utf-8", "replace")
     page = PageText()
-    page.feed(text)
+    page.feed(html.decode("utf-8", "replace"))
     page.close()
-    # Only the whole page tells which elements hold most of it.
-    if spared := frozenset(n for n, chars, has_main in page.doubtful if has_main or 2 * chars > page.chars):
-        page = PageText(spared)
-        page.feed(text)
-        page.close()
     return page
 
 
-PARSED = "pieces array<string>, articles array<array<int>>, subtrees array<array<bigint>>, content bigint"
+PARSED = "pieces array<string>, articles array<array<int>>, furniture array<array<int>>, subtrees array<array<bigint>>, content bigint"
 
 
 def parse_pages(pages: DataFrame, html_col: str) -> DataFrame:
-    """``pages`` with ``__page`` in place of the html: text pieces, articles, subtrees and a hash of the main text."""
+    """``pages`` with ``__page`` in place of the html: text pieces, articles, furniture, subtrees and a hash of the main text."""
     parsed = pa.struct(
         [
             ("pieces", pa.list_(pa.string())),
             ("articles", pa.list_(pa.list_(pa.int32()))),
+            ("furniture", pa.list_(pa.list_(pa.int32()))),
             ("subtrees", pa.list_(pa.list_(pa.int64()))),
             ("content", pa.int64()),
         ]
@@ -173,8 +196,8 @@ def parse_pages(pages: DataFrame, html_col: str) -> DataFrame:
             rows = []
             for html in column_bytes(batch, html_col):
                 page = read_page(html)
-                content = xxhash.xxh3_64_intdigest(joined_text(page.pieces, page.articles)) - 2**63
-                rows.append((page.pieces, page.articles, page.subtrees, content))
+                content = xxhash.xxh3_64_intdigest(joined_text(page)) - 2**63
+                rows.append((page.pieces, page.articles, page.furniture, page.subtrees, content))
             columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), parsed)]
             kept = [i for i, name in enumerate(batch.schema.names) if name != html_col]
             yield pa.RecordBatch.from_arrays(
@@ -211,9 +234,7 @@ def site_templates(parsed: DataFrame) -> DataFrame:
 
 @F.udf(T.StringType())
 def _text_without(page, template):
-    template = frozenset(template or ())
-    cut = [(start, end) for subtree, start, end in page.subtrees if subtree in template]
-    return joined_text(page.pieces, page.articles, cut)
+    return joined_text(page, frozenset(template or ()))
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -239,7 +239,7 @@ def test_quality_separates_held_out_labels(spark, data_dir, nothing):
 
 def text_of(html):
     page = html_text.read_page(html.encode())
-    return html_text.joined_text(page.pieces, page.articles)
+    return html_text.joined_text(page)
 
 
 def test_page_text(spark):
@@ -277,6 +277,37 @@ def test_wrappers_of_the_page_are_no_furniture():
     assert text_of(f"{body}<div id='comments' class='comments-area'>{long}</div><div class='cookie-notice'>{long}</div>") == wanted
 
 
+def test_articles_of_page_builders_are_kept():
+    parts = [f"Paragraph {i} tells how bread is made at home." for i in range(6)]
+    built = "".join(f"<div class='elementor-widget elementor-widget-text'><p>{part}</p></div>" for part in parts)
+    assert text_of(f"<nav>Home</nav>{built}<div class='sidebar'>Latest</div>") == " ".join(parts)
+    assert text_of(f"<div class='widget'>{''.join(f'<p>{part}</p>' for part in parts)}</div>") == " ".join(parts)
+    teaser = "<article>Read next: cakes</article>"
+    assert text_of(f"<div>{''.join(f'<p>{part}</p>' for part in parts)}</div>{teaser}") == f"{' '.join(parts)} Read next: cakes"
+
+
+def test_subtrees_are_counted_by_host_menus_included(spark):
+    rnd = random.Random(8)
+    bars = ["<div class='bar'><ul><li>Home</li><li>Bread</li></ul></div>", "<nav><p>Home</p></nav>", "<div>Our shop opens at nine</div>"]
+    rows = []
+    for i in range(60):
+        host = rnd.choice(("a", "b", "small" if i < 12 else "a"))
+        body = "".join(bar for bar in bars if rnd.random() < 0.7) + f"<p>{sentence(rnd, 9)}</p>"
+        rows.append((i, f"https://{host}.example/{i}", body))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    counts, sizes = Counter(), Counter()
+    for _, url, body in rows:
+        sizes[url.split("/")[2]] += 1
+        counts.update({(url.split("/")[2], subtree) for subtree, *_ in html_text.read_page(body.encode()).subtrees})
+    expected = {key for key, n in counts.items() if n >= 10 and n >= sizes[key[0]] / 2}
+    parsed = html_text.parse_pages(pages, "html").withColumn("__host", html_text.host_of("url"))
+    got = {(r["__host"], subtree) for r in html_text.site_templates(parsed).collect() for subtree in r.template}
+    assert got == expected and expected
+    texts = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
+    assert all("Our shop" not in texts[i] for i, url, _ in rows if "//small" not in url)
+    assert any("Our shop" in text_of(body) for *_, body in rows)
+
+
 def test_token_counts_equal_greedy_matching(docs, rows, nothing):
     vocabulary = [b"a", b"b", b"c", b" ", b"ab", b"abc", b"abcab", b"bca", b"cc", b" ab", b" abcc"]
     automaton = token_counts.LongestMatch(vocabulary)
