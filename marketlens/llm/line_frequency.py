@@ -2,8 +2,10 @@
 
 A line counts as boilerplate of its host (the document's source) if it stands
 in several of the host's distinct documents, however many others the host has.
-Exact copies of a document count once, so that a clean text which was crawled often does not turn into
-boilerplate.  Documents that lose most of their words with such lines are
+Exact copies of a document count once.  Near copies share most of their lines
+without these being boilerplate, so the documents must also come from several
+families: two documents are of one family if the smallest hashes of their lines
+agree.  Documents that lose nearly all of their words with such lines are
 rejected.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.text import column_bytes, read_documents, slices, window_codes, words_of
+from marketlens.llm.text import column_bytes, mixed, odd_factors, read_documents, slices, window_codes, words_of
 from marketlens.session import written
 
 MIN_WORDS = 20
@@ -28,8 +30,12 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
 #: A line is boilerplate from this many distinct documents of a host.
 MIN_LINE_DOCS = 10
+#: Two of these documents, drawn at random, are of one family at most once in so many times.
+MIN_FAMILIES = 5
+#: So many smallest line hashes name a family; documents with half of their lines in common agree on all in 1 of 80 cases.
+FAMILY_FACTORS = odd_factors(4, 4)
 #: A document is rejected when boilerplate lines hold more than this share of its words.
-MAX_LOST_SHARE = 0.5
+MAX_LOST_SHARE = 0.8
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -75,6 +81,14 @@ def surface(text: bytes) -> tuple[tuple[int, int, int, int, int], list[tuple[int
     return (len(words), chars, symbols, repeats, repeated_words(words)), list(lines.items())
 
 
+def family(lines: list[int]) -> int:
+    """A hash that documents share the more often, the more of their lines they share."""
+    if not lines:
+        return 0
+    hashes = mixed(np.array(lines, dtype=np.int64).view(np.uint64)[:, None] * FAMILY_FACTORS)
+    return xxhash.xxh3_64_intdigest(hashes.min(axis=0).tobytes()) - 2**63
+
+
 def _surfaces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     line = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
     for batch in slices(batches):
@@ -83,9 +97,10 @@ def _surfaces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = zip(*(f[0] for f in found)) if found else [[]] * 5
         content = [xxhash.xxh3_64_intdigest(t) - 2**63 for t in texts]
         lines = [[{"line": k, "words": n} for k, n in f[1]] for f in found]
+        families = [family([k for k, _ in f[1]]) for f in found]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(content, pa.int64()), *(pa.array(c, pa.int64()) for c in counts), pa.array(lines, line)],
-            ["id", "host", "content", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
+            [batch.column(0), batch.column(1), *(pa.array(c, pa.int64()) for c in (content, families)), *(pa.array(c, pa.int64()) for c in counts), pa.array(lines, line)],
+            ["id", "host", "content", "family", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
         )
 
 
@@ -100,20 +115,23 @@ def surfaces(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Data
     host_kind = docs.schema[host_col].dataType.simpleString()
     counted = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(text_col).alias("text")).mapInArrow(
         _surfaces,
-        f"id {kind}, host {host_kind}, content long, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
+        f"id {kind}, host {host_kind}, content long, family long, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
         " n_repeat_words long, lines array<struct<line:long,words:long>>",
     )
     return written(counted.withColumn("row", F.monotonically_increasing_id()), "surfaces")
 
 
 def boilerplate_lines(table: DataFrame) -> DataFrame:
-    """(b_host, b_line): the lines that stand in ``MIN_LINE_DOCS`` or more of their host's distinct documents."""
+    """(b_host, b_line): the lines that stand in enough of their host's distinct documents, of enough families."""
     # Copies fall together before a line's documents are counted, on the mappers first.
-    lines = table.select("host", "content", F.inline("lines")).select("host", "line", "content").distinct()
+    lines = table.select("host", "content", "family", F.inline("lines")).select("host", "line", "family", "content").distinct()
+    n, alike = F.sum("count"), F.sum(F.col("count") * F.col("count"))
     found = (
-        lines.groupBy("host", "line")
+        lines.groupBy("host", "line", "family")
         .count()
-        .filter(F.col("count") >= MIN_LINE_DOCS)
+        .groupBy("host", "line")
+        .agg(n.alias("n"), alike.alias("alike"))
+        .filter((F.col("n") >= MIN_LINE_DOCS) & (F.col("n") * F.col("n") >= MIN_FAMILIES * F.col("alike")))
         .select(F.col("host").alias("b_host"), F.col("line").alias("b_line"))
     )
     # Written first, so that the next plan knows its size and broadcasts it only if it is small.

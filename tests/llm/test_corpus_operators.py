@@ -207,7 +207,7 @@ def test_surface_counts_and_boilerplate(spark, nothing):
         covered = {i + k for i, w in enumerate(windows) if many[w] > 1 for k in range(8)}
         assert line_frequency.repeated_words(words) == len(covered)
     footer = "all rights reserved by the owners of this site who may change these terms at any time"
-    texts = [f"{sentence(rnd, 40)}\n{footer}" for _ in range(15)] + [f"{footer}\n{sentence(rnd, 8)}", None, "", "é # |\né # |"]
+    texts = [f"{sentence(rnd, 40)}\n{footer}" for _ in range(15)] + [f"{footer}\n{sentence(rnd, 4)}", None, "", "é # |\né # |"]
     table = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], DOCS)
     got = {r.doc_id: r for r in line_frequency.judge_lines(table).collect()}
     assert len(got) == len(texts)
@@ -237,6 +237,20 @@ def test_quality_separates_held_out_labels(spark, data_dir, nothing):
     assert [r.score for r in quality.score_quality(empty, model).collect()] == [0, 0]
 
 
+def test_near_copies_are_no_boilerplate(spark):
+    rnd = random.Random(12)
+    lines = [sentence(rnd, 9) for _ in range(12)]
+    copies = ["\n".join([*lines[:i], sentence(rnd, 9), *lines[i + 1 :]]) for i in range(12)]
+    footer = "\n".join(sentence(rnd, 30) for _ in range(2))
+    marked = ["\n".join([*(sentence(rnd, 9) for _ in range(5)), footer]) for _ in range(15)] + [f"{sentence(rnd, 8)}\n{footer}"]
+    for others in (0, 3000):
+        texts = [*copies, *marked, *("\n".join(sentence(rnd, 12) for _ in range(3)) for _ in range(others))]
+        docs = spark.createDataFrame([(i, t, "one") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+        judged = line_frequency.judge_lines(docs).collect()
+        assert {r.doc_id: r.lost_words for r in judged if r.lost_words} == {i: 60 for i in range(12, 28)}
+        assert [r.doc_id for r in judged if not r.kept] == [27]
+
+
 def text_of(html):
     page = html_text.read_page(html.encode())
     return html_text.joined_text(page)
