@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import fold_ascii, read_documents
+from marketlens.llm.text import fold_ascii, kept_by, read_documents
 
 HEAD_CHARS = 32
+ADDED = ["text_sha256", "keep_id", "group_size", "kept"]
 #: Sampled rows for each range; a content with half of that share is cut into chunks.
 SAMPLES_PER_RANGE = 100
 
@@ -42,8 +43,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    added = ["text_sha256", "keep_id", "group_size", "kept"]
-    docs = docs.drop(*added)
+    docs = docs.drop(*ADDED)
     heavy = _heavy_contents(docs, id_col, text_col, ranges)
     digest = F.sha2(fold_ascii(F.col(text_col)), 256)
     chunk = F.when(digest.isin(heavy), F.pmod(F.xxhash64(id_col), F.lit(ranges))).otherwise(0)
@@ -82,12 +82,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             .withColumn("keep_id", F.when(F.col("__size").isNull(), F.col("keep_id")).otherwise(F.col("__keep")))
             .withColumn("group_size", F.coalesce("__size", "group_size"))
         )
-    return marked.select(*docs.columns, *added)
+    return marked.select(*docs.columns, *ADDED)
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each distinct text, with its columns unchanged."""
-    return mark_copies(docs, id_col, text_col).filter("kept").select(*docs.columns)
+    return kept_by(docs, lambda d: mark_copies(d, id_col, text_col), "kept", ADDED)
 
 
 def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ BLOCK_DOCS = 16
 #: Without given weights a source's share goes with its size to this power, which lifts small sources.
 SIZE_POWER = 0.7
 PLAN = (
-    "source string, first_doc long, phases array<struct<"
+    "__source string, __first_doc long, __phases array<struct<"
     "phase:int,first_block:long,first_slot:long,period:int,slots:array<int>>>"
 )
 
@@ -99,7 +99,9 @@ def mix(
 ) -> DataFrame:
     """``docs`` with ``mix_position``, ``mix_slot`` and ``mix_phase``; reading by position gives the mixture.
 
-    Every row stays, exactly once.  ``weights`` holds a positive number for each
+    Every row stays, exactly once.  Weights are shares of documents, whatever
+    their length, and hold until the first source runs out; then the others
+    share its place.  ``weights`` holds a positive number for each
     source; a source that it lacks gets the smallest one.  Rows without a source
     form a source of their own.  Positions are distinct; a source's last block
     may be short, which leaves gaps.  An empty table gives an empty result.
@@ -124,13 +126,13 @@ def mix(
     ranked = with_global_rank(
         docs.withColumn("__order", F.xxhash64(F.lit(seed), *docs.columns)), [source_col, "__order", id_col], "__rank"
     )
-    number = F.col("__rank") - F.col("first_doc")
+    number = F.col("__rank") - F.col("__first_doc")
     block = F.floor(number / block_docs)
-    phase = F.element_at(F.filter("phases", lambda p: p["first_block"] <= F.col("__block")), -1)
+    phase = F.element_at(F.filter("__phases", lambda p: p["first_block"] <= F.col("__block")), -1)
     place = F.col("__block") - F.col("__phase.first_block")
     per_period = F.size("__phase.slots")
     return (
-        ranked.join(F.broadcast(plans), ranked[source_col].eqNullSafe(plans["source"]))
+        ranked.join(F.broadcast(plans), ranked[source_col].eqNullSafe(plans["__source"]))
         .withColumn("__block", block)
         .withColumn("__phase", phase)
         .withColumn(

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import column_bytes, read_documents, slices, words_of
+from marketlens.llm.text import column_bytes, kept_by, read_documents, slices, words_of
 
 BUCKETS = 2048
 EXTRA_TERMS = 3
@@ -140,7 +140,8 @@ def score_quality(docs: DataFrame, model: NeighbourModel, text_col: str = "text"
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that reach the score to keep, with their columns unchanged."""
-    return score_quality(docs, fit(docs, labels)).filter(F.col("score") >= KEEP_FROM).select(*docs.columns)
+    model = fit(docs, labels)
+    return kept_by(docs, lambda d: score_quality(d, model), f"score >= {KEEP_FROM}", ["score"])
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,16 @@ def fold_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def kept_by(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], condition: str, added: Sequence[str]) -> DataFrame:
+    """Rows of ``docs`` that meet a condition on columns that ``mark`` adds.
+
+    All columns keep their values, also those named like an added one.
+    """
+    aside = {c: f"__own_{c}" for c in docs.columns if c in added}
+    marked = mark(docs.withColumnsRenamed(aside)).filter(condition).drop(*added)
+    return marked.withColumnsRenamed({own: c for c, own in aside.items()}).select(*docs.columns)
+
+
 def words_of(text: bytes) -> list[bytes]:
     """Runs of bytes other than space and the control characters 9 to 13.
 

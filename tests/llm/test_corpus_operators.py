@@ -237,6 +237,27 @@ def test_quality_separates_held_out_labels(spark, data_dir, nothing):
     assert [r.score for r in quality.score_quality(empty, model).collect()] == [0, 0]
 
 
+def test_helpers_keep_columns_named_like_their_own(spark):
+    rnd = random.Random(3)
+    names = ["kept", "score", "group_size", "keep_id", "text_sha256", "phases", "first_doc", "__block", "row", "family", "component", "id"]
+    rows = [(i, sentence(rnd, 40) if i % 3 else "same text", "s", *(f"{n}{i}" for n in names)) for i in range(30)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", *names]).repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(30)], "doc_id long, quality int")
+    own = {r[0]: r for r in rows}
+    helpers = (
+        exact_dedup.drop_copies,
+        near_dedup.drop_near_copies,
+        line_frequency.drop_boilerplate,
+        lambda d: quality.drop_poor(d, labels),
+        lambda d: mixing.mix(d.drop("__block")),
+    )
+    for helper in helpers:
+        got = helper(table)
+        columns = [c for c in table.columns if c in got.columns]
+        found = got.select(*columns).collect()
+        assert found and all(tuple(r) == tuple(own[r.doc_id][table.columns.index(c)] for c in columns) for r in found)
+
+
 def test_near_copies_are_no_boilerplate(spark):
     rnd = random.Random(12)
     lines = [sentence(rnd, 9) for _ in range(12)]
