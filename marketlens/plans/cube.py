@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import compress, product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.plans.analysis import analysis_from_clean
@@ -99,11 +99,36 @@ def dashboard_cube(orders: DataFrame) -> DataFrame:
     )
 
 
+def cube_slice(cube: DataFrame, *slicers: str) -> DataFrame:
+    """Figures of one way to slice: these columns, ``buyers``, ``orders`` and ``revenue``."""
+    return cube.filter(F.col("sliced_by") == ",".join(slicers)).select(*slicers, "buyers", "orders", "revenue")
+
+
+def tables_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's tables of buyers, orders and revenue, read off the finished figures."""
+    segments = cube_slice(cube, "Segment")
+    everyone = F.sum("buyers").over(Window.partitionBy())  # over one row for each segment
+    states = cube_slice(cube, "customer_state").select("customer_state", "buyers")
+    months = cube_slice(cube, "order_year", "order_month", "customer_state")
+    return {
+        "buyer_count": cube_slice(cube).select("buyers"),
+        "segment_share": segments.select("Segment", F.col("buyers").alias("customers"), (F.col("buyers") / everyone).alias("share")),
+        "segment_revenue": segments.withColumn("revenue_per_buyer", F.col("revenue") / F.col("buyers")),
+        "customers_by_state": states.orderBy(F.desc("buyers"), F.col("customer_state").asc_nulls_last()),
+        "monthly_revenue_by_state": months.select("order_year", "order_month", "customer_state", "orders", "buyers", "revenue"),
+    }
+
+
+def write_cube(orders: DataFrame, dashboard_root: str) -> DataFrame:
+    """Write the buyer patterns and the cube of ``order_cells``, replacing earlier ones; returns the cube."""
+    write_table(buyer_patterns(orders), table_path(dashboard_root, "buyer_patterns"))
+    path = write_table(dashboard_cube(orders), table_path(dashboard_root, "dashboard_cube"))
+    return orders.sparkSession.read.parquet(path)
+
+
 def dashboard_cube_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the cube and the buyer patterns of one source, replacing earlier ones; returns the cube."""
     root = root or source_folder(spark, source_dir, "build")
     clean = clean_tables(spark, source_dir)
     orders = written(order_cells(analysis_from_clean(clean, ["order_id", "buyer", *SLICERS]), clean.payments), "order_cells")
-    write_table(buyer_patterns(orders), table_path(f"{root}/dashboard", "buyer_patterns"))
-    path = write_table(dashboard_cube(orders), table_path(f"{root}/dashboard", "dashboard_cube"))
-    return spark.read.parquet(path)
+    return write_cube(orders, f"{root}/dashboard")

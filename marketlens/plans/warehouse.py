@@ -14,6 +14,7 @@ from marketlens.plans import dashboard as D
 from marketlens.plans import reports as R
 from marketlens.plans.analysis import analysis_from_warehouse
 from marketlens.plans.cleaning import CleanTables, clean_tables
+from marketlens.plans.cube import order_cells, tables_from_cube, write_cube
 from marketlens.plans.star import (
     build_star,
     calendar,
@@ -22,7 +23,7 @@ from marketlens.plans.star import (
     person_dimension,
     product_versions,
 )
-from marketlens.session import source_folder
+from marketlens.session import source_folder, written
 from marketlens.sources.schemas import FACT_PARTITION_COLUMNS, RAW_TABLES, ZONE_NAMES
 from marketlens.sources.tables import RawTables, row_counts, table_path, write_fact, write_table
 
@@ -166,19 +167,14 @@ def star_schema_build(spark: SparkSession, source_dir: str, root: str | None = N
 
 # ---- dashboard tables ---------------------------------------------------------------------
 
-def dashboard_tables(frame: DataFrame, payments: DataFrame, people: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard aggregate as a named frame."""
-    return {
+def dashboard_tables(frame: DataFrame, payments: DataFrame, people: DataFrame, cube: DataFrame) -> dict[str, DataFrame]:
+    """Every dashboard aggregate as a named frame; those of buyers and orders come from the finished cube."""
+    return tables_from_cube(cube) | {
         "total_revenue": D.total_revenue(frame, payments),
-        "buyer_count": D.buyer_count(frame),
         "avg_product_price": D.avg_product_price(frame),
         "avg_freight": D.avg_freight(frame),
         "avg_price_by_category": D.avg_price_by_category(frame),
-        "segment_share": D.segment_share(frame),
         "quarterly_revenue": D.quarterly_revenue(frame, payments),
-        "customers_by_state": D.customers_by_state(frame),
-        "segment_revenue": D.segment_revenue(frame, payments),
-        "monthly_revenue_by_state": D.monthly_revenue_by_state(frame, payments),
         "category_quarterly_sales": D.category_quarterly_sales(frame),
         "quarterly_orders": R.quarterly_orders(frame),
         "status_breakdown": R.status_breakdown(frame),
@@ -199,8 +195,9 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, root: str | None = N
     # The warehouse frame is read by every aggregate: materialise it once.
     frame = analysis_from_warehouse(spark, wh, clean.orders).checkpoint(eager=True)
     people = spark.read.parquet(table_path(wh, "dim_customer"))
-    out = {}
-    for name, df in dashboard_tables(frame, clean.payments, people).items():
+    cube = write_cube(written(order_cells(frame, clean.payments), "order_cells"), f"{root}/dashboard")
+    out = {"dashboard_cube": cube}
+    for name, df in dashboard_tables(frame, clean.payments, people, cube).items():
         path = table_path(f"{root}/dashboard", name)
         write_table(df, path)
         out[name] = spark.read.parquet(path)
