@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketlens.plans import cleaning, dashboard, rfm, warehouse
+from marketlens.plans.analysis import analysis_from_warehouse
 from marketlens.plans.incremental import merge_product_dimension, refresh_fact_months
 from marketlens.plans.star import build_star, dim_product, price_observations, product_versions
 from marketlens.session import written
@@ -95,6 +96,19 @@ def test_dashboard_tables_equal_the_measures_from_raw_tables(spark, data_dir, sc
         assert rows[name] == table.count() and rounded(table) == rounded(job(spark, folder))
 
 
+def test_a_slice_of_the_warehouse_reads_only_its_months(spark, data_dir, scratch):
+    folder = str(data_dir / "odd")
+    warehouse.fact_sales_build(spark, folder, scratch)
+    frame = analysis_from_warehouse(spark, f"{scratch}/warehouse")
+    cut = dashboard.slice_frame(frame, years=[2018], months=[1, 2])
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    filters = next(part for part in plan.split("PartitionFilters: [")[1:] if "order_year" in part).split("]")[0]
+    assert "order_year" in filters and "order_month" in filters
+    payments = cleaning.clean_tables(spark, folder).payments
+    got = dashboard.headline_measures(cut, payments)
+    assert rounded(got) == rounded(dashboard.sliced_dashboard_job(spark, folder, years=[2018], months=[1, 2], segments=()))
+
+
 def rounded(df):
     """Rows as text in a fixed order, floating-point columns to six digits."""
     return sorted(str([f"{v:.6g}" if isinstance(v, float) else v for v in row]) for row in df.collect())
