@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import cleaning, dashboard, rfm, warehouse
@@ -96,6 +97,23 @@ def test_dashboard_tables_equal_the_measures_from_raw_tables(spark, data_dir, sc
         assert rows[name] == table.count() and rounded(table) == rounded(job(spark, folder))
 
 
+def test_a_stopped_build_can_be_started_again(spark, data_dir, scratch, monkeypatch):
+    folder = str(data_dir / "odd")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "write_fact", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            warehouse.star_schema_build(spark, folder, f"{scratch}/stopped", "stopped_dw")
+    counts = warehouse.star_schema_build(spark, folder, f"{scratch}/stopped", "stopped_dw").collect()
+    assert sorted(counts) == sorted(warehouse.star_schema_build(spark, folder, f"{scratch}/whole", "whole_dw").collect())
+    for name in warehouse.WAREHOUSE_TABLES:
+        again, whole = (spark.read.parquet(table_path(f"{scratch}/{run}/warehouse", name)) for run in ("stopped", "whole"))
+        assert same(again, whole)
+
+
 def test_a_slice_of_the_warehouse_reads_only_its_months(spark, data_dir, scratch):
     folder = str(data_dir / "odd")
     warehouse.fact_sales_build(spark, folder, scratch)
