@@ -14,7 +14,9 @@ def components(links: DataFrame) -> DataFrame:
     Each round hangs every node's larger neighbours, then its smaller ones, on
     the smallest neighbour.  Rounds grow with the logarithm of the longest
     path.  Links stay in tables on shared storage; the driver only sees a count
-    and a checksum.  No links give an empty result.
+    and a checksum, and no join gathers a table there to send it to all tasks:
+    links grow with the corpus and take far more memory than their files.  No
+    links give an empty result.
     """
     a, b = links.columns
     edges = written(
@@ -25,10 +27,10 @@ def components(links: DataFrame) -> DataFrame:
         before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = both.filter("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         larger = larger.distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        smaller = larger.join(least.hint("merge"), "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = written(smaller.unionByName(least.withColumnRenamed("m", "v")).distinct(), "links")
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()

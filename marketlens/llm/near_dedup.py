@@ -133,7 +133,7 @@ def families(nodes: DataFrame, group_count: int) -> DataFrame:
     )
     keys = nodes.select("id", F.explode(tables).alias("key"))
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last")
-    return components(keys.join(hubs.drop("last"), "key").filter("id > hub").select("id", "hub"))
+    return components(keys.join(hubs.drop("last").hint("merge"), "key").filter("id > hub").select("id", "hub"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", link_percent: int = LINK_PERCENT) -> DataFrame:
@@ -160,9 +160,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     nodes = written(same, "nodes")
     family = written(families(nodes.select(F.col("node").alias("id"), "groups"), group_count), "families")
     blocks = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
-    members = family.join(blocks, "component").withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
+    # Families, members and nodes grow with the corpus, so no join sends them to all tasks.
+    members = family.join(blocks.hint("merge"), "component").withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
     block_pairs = (
-        # Members grow with the corpus, so they are never sent to all tasks.
         texts.join(members.hint("merge"), "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "text", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
@@ -171,12 +171,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         lambda group: _confirm(group, link_percent), f"a {kind}, b {kind}"
     )
     linked = components(links)
-    reach = nodes.drop("groups").join(linked.withColumnRenamed("id", "node"), "node", "left").select(
+    reach = nodes.drop("groups").join(linked.withColumnRenamed("id", "node").hint("merge"), "node", "left").select(
         "content", F.coalesce("component", "node").alias("component_id")
     )
     return (
         signed.drop("groups")
-        .join(reach, "content", "left")
+        .join(reach.hint("merge"), "content", "left")
         .select(
             F.col("id").alias(id_col),
             "n_shingles",
@@ -189,7 +189,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", link_percent: int = LINK_PERCENT) -> DataFrame:
     """One document of each group of near copies, with its columns unchanged."""
     gone = near_copies(docs, id_col, text_col, link_percent).filter(~F.col("kept")).select(id_col)
-    return docs.join(gone, id_col, "left_anti")
+    return docs.join(gone.hint("merge"), id_col, "left_anti")
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketlens.llm import exact_dedup, html_text, line_frequency, mixing, near_dedup, packing, passages, quality, sharding, token_counts
+from marketlens.llm import components, exact_dedup, html_text, line_frequency, mixing, near_dedup, packing, passages, quality, sharding, token_counts
+from marketlens.session import written
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 RANKS = str(Path(os.environ["TOKENIZER_DIR"]) / packing.RANK_FILE)
@@ -103,6 +104,20 @@ def test_near_copies_from_a_lower_limit(spark):
     assert corpus_pipeline.keep_dissimilar(spark, table, "").count() == 1
 
 
+def test_near_copies_send_no_table_to_all_tasks(docs, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr(near_dedup, "written", noted)
+    monkeypatch.setattr(components, "written", noted)
+    noted(near_dedup.near_copies(docs), "near_copies")
+    assert sum("SortMergeJoin" in plan for plan in plans) > 3
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_shards_are_even_and_whole(docs, rows, nothing):
     got = sharding.shard(docs, 8).collect()
     assert Counter(r[:5] for r in got) == Counter(rows)
