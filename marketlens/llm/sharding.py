@@ -28,17 +28,19 @@ def even_sizes(total: int, parts: int) -> np.ndarray:
 
 
 def _draw(rng: np.random.Generator, left: np.ndarray, take: int) -> np.ndarray:
-    """How many of ``take`` rows drawn without replacement fall to each target with ``left`` places."""
-    if left.sum() < 1_000_000_000:  # the exact generator's limit
-        return rng.multivariate_hypergeometric(left, take, method="marginals")
-    # Beyond it, round the expected counts at random; the sums stay exact.
-    share = left * (take / left.sum())
-    counts = np.floor(share).astype(np.int64)
-    missing = int(take - counts.sum())
-    order = np.argsort(rng.random(len(left)) - (share - counts), kind="stable")
-    order = order[counts[order] < left[order]]
-    counts[order[:missing]] += 1
-    return counts
+    """How many of ``take`` rows drawn without replacement fall to each target with ``left`` places.
+
+    Each place is first taken with the same probability, which leaves the number
+    taken off by about the square root of the places.  Places drawn evenly from
+    those taken, or from those free, make up for that, so every set of ``take``
+    places is exactly as likely as any other, at any size.
+    """
+    taken = rng.binomial(left, min(1.0, take / max(1, int(left.sum()))))
+    missing = take - int(taken.sum())
+    ends = np.cumsum(left - taken if missing > 0 else taken)
+    places = rng.choice(int(ends[-1]), abs(missing), replace=False, shuffle=False) if missing else np.zeros(0, dtype=np.int64)
+    moved = np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(left))
+    return taken + np.sign(missing) * moved
 
 
 def matrix_row(sources: np.ndarray, targets: np.ndarray, block: int, seed: int) -> np.ndarray:

@@ -136,6 +136,22 @@ def test_matrix_rows_have_the_given_margins():
     assert (matrix.sum(axis=1) == sources).all() and (matrix.sum(axis=0) == targets).all() and matrix.min() >= 0
 
 
+def test_draws_are_as_likely_as_drawing_row_by_row():
+    rng = np.random.default_rng(5)
+    left, rounds = np.array([3, 0, 2]), 20000
+    found = Counter(int(sharding._draw(rng, left, 2)[0]) for _ in range(rounds))
+    # Of the ten pairs of five rows, one has no row of the first three, six have one and three have two.
+    assert [round(found[n] / rounds, 1) for n in range(3)] == [0.1, 0.6, 0.3]
+
+
+def test_draws_from_billions_of_rows_are_random_too():
+    left, take = np.array([2_000_000_000, 2_000_000_000]), 2_000_000_000
+    drawn = np.array([sharding._draw(np.random.default_rng(seed), left, take) for seed in range(200)])
+    assert (drawn.sum(axis=1) == take).all()
+    # The hypergeometric distribution's own deviation is 15811.
+    assert 12_000 < drawn[:, 0].std() < 20_000
+
+
 def test_packing_is_a_round_trip(docs, rows, nothing):
     from tokenizers import Tokenizer
 
