@@ -13,14 +13,14 @@ filters prune the fact's partition folders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans.cleaning import CleanTables, clean_tables
 from marketlens.plans.rfm import paying_people
-from marketlens.plans.star import located_people, person_dimension, product_versions, sales_lines, sales_rows
+from marketlens.plans.star import located_people, person_dimension, product_versions, sales_lines, with_versions
 from marketlens.sources.schemas import MONEY
 from marketlens.sources.tables import table_path
 
@@ -43,12 +43,17 @@ ANALYSIS_COLUMNS = (
 )
 
 
-def analysis_from_clean(clean: CleanTables, columns: Sequence[str] = ANALYSIS_COLUMNS) -> DataFrame:
+def analysis_from_clean(
+    clean: CleanTables,
+    columns: Sequence[str] = ANALYSIS_COLUMNS,
+    sliced: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     """The named columns of the frame, doing only the work that they need.
 
     People are ranked only for their segment, and price history is looked up
     only for the version: every sold line has one, so leaving it out keeps all
-    lines.
+    lines.  ``sliced`` may filter the lines by year, month and the wanted person
+    columns, before their versions are looked up.
     """
     wanted = set(columns)
     if "Segment" in wanted:
@@ -56,19 +61,20 @@ def analysis_from_clean(clean: CleanTables, columns: Sequence[str] = ANALYSIS_CO
     else:
         people = located_people(clean) if "customer_state" in wanted else paying_people(clean)
     person_cols = [c for c in ("Segment", "customer_state") if c in wanted]
+    # Year and month are numbers beside long ids: cheap to carry.
+    day_parts = {"order_year": F.year("purchase_date"), "order_month": F.month("purchase_date")}
+    rows = sliced(sales_lines(clean, people, person_cols).withColumns(day_parts).withColumn("buyer", F.col("customer_unique_id")))
     if wanted & {"version", "product_price"}:
-        rows = sales_rows(clean, people, product_versions(clean), person_cols)
-    else:
-        rows = sales_lines(clean, people, person_cols)
-        if "product_category_name" in wanted:
-            rows = rows.join(clean.products.select("product_id", "product_category_name"), "product_id", "left")
-    derived = {
-        "buyer": F.col("customer_unique_id"),
-        "version": F.struct("product_id", "dw_start_date", "product_price") if "version" in wanted else None,
-        "order_year": F.year("purchase_date"),
-        "order_month": F.month("purchase_date"),
-    }
-    return rows.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in columns])
+        needed = {*wanted, "product_id", "purchase_date"}
+        rows = with_versions(
+            rows.select(*[c for c in rows.columns if c in needed]),
+            product_versions(clean),
+            ["dw_start_date", "product_category_name", "product_price"],
+        )
+    elif "product_category_name" in wanted:
+        rows = rows.join(clean.products.select("product_id", "product_category_name"), "product_id", "left")
+    version = F.struct("product_id", "dw_start_date", "product_price") if "version" in wanted else None
+    return rows.select(*[version.alias(c) if c == "version" else F.col(c) for c in columns])
 
 
 def analysis_frame(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:

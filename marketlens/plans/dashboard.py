@@ -19,6 +19,7 @@ from marketlens.functions.columns import quarter_label
 from marketlens.plans.analysis import ANALYSIS_COLUMNS, analysis_from_clean
 from marketlens.plans.cleaning import clean_tables
 from marketlens.plans.rfm import payment_totals
+from marketlens.plans.star import clean_once
 
 
 def _money(c) -> Column:
@@ -183,6 +184,11 @@ def category_quarterly_sales(frame: DataFrame) -> DataFrame:
 
 SLICE_YEARS = (2018,)
 SLICE_MONTHS = (1, 2, 3, 4, 5, 6)
+#: What the headline measures and the slicers read.
+SLICED_COLUMNS = (
+    "order_id", "buyer", "version", "product_price", "product_category_name",
+    "Segment", "customer_state", "freight_value", "payment_value",
+)
 SLICE_SEGMENTS = ("Champions", "Loyal Customers", "Others")
 
 
@@ -235,8 +241,9 @@ def sliced_dashboard_job(
     segments: Sequence[str] = SLICE_SEGMENTS,
     states: Sequence[str] = (),
 ) -> DataFrame:
-    frame, payments = _frame_and_payments(spark, source_dir)
-    return headline_measures(slice_frame(frame, years, months, segments, states), payments)
+    clean = clean_once(clean_tables(spark, source_dir))
+    frame = analysis_from_clean(clean, SLICED_COLUMNS, lambda lines: slice_frame(lines, years, months, segments, states))
+    return headline_measures(frame, clean.payments)
 
 
 def segment_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.ranking import with_global_rank
 from marketlens.operators.scd import scd2_versions
 from marketlens.plans.cleaning import CleanTables
-from marketlens.plans.star import PRODUCT_ATTRIBUTES, fact_rows, sales_rows
+from marketlens.plans.star import PRODUCT_ATTRIBUTES, fact_rows, keyed_sales
 from marketlens.sources.schemas import MONEY
 from marketlens.sources.tables import refresh_fact_partitions
 
@@ -71,14 +71,7 @@ def refresh_fact_months(
             (F.year("order_purchase_timestamp") == y) & (F.month("order_purchase_timestamp") == m)
         )
     scoped = CleanTables(clean.customers, clean.products, clean.orders.filter(in_months), clean.items, clean.payments)
-    rows = sales_rows(
-        scoped,
-        dim_customer,
-        dim_product.select("product_key", "product_id", "product_price", "dw_start_date", "dw_end_date"),
-        person_cols=["cust_key"],
-        version_cols=["product_key"],
-    )
-    rebuilt = fact_rows(rows)
+    rebuilt = fact_rows(keyed_sales(scoped, dim_customer, dim_product))
     old = current.filter(
         F.struct("order_year", "order_month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])
     )

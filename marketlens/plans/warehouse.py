@@ -18,6 +18,7 @@ from marketlens.plans.cube import order_cells, tables_from_cube, write_cube
 from marketlens.plans.star import (
     build_star,
     calendar,
+    clean_once,
     dim_customer,
     dim_product,
     person_dimension,
@@ -99,7 +100,7 @@ def write_star(clean: CleanTables, warehouse_root: str) -> dict[str, str]:
 
 def fact_sales_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     root = root or default_root(spark, source_dir)
-    paths = write_star(clean_tables(spark, source_dir), f"{root}/warehouse")
+    paths = write_star(clean_once(clean_tables(spark, source_dir)), f"{root}/warehouse")
     fact = _written(spark, paths["fact_sales"])
     return fact.select(*[f.name for f in fact.schema.fields])
 
@@ -143,7 +144,7 @@ def warehouse_register(spark: SparkSession, source_dir: str, root: str | None =
     """Write the star from the current raw tables, register it and count rows via the catalog."""
     root = root or default_root(spark, source_dir)
     wh = f"{root}/warehouse"
-    write_star(clean_tables(spark, source_dir), wh)
+    write_star(clean_once(clean_tables(spark, source_dir)), wh)
     return register_warehouse(spark, wh, database)
 
 
