@@ -18,7 +18,7 @@ def test_a_batch_changes_only_the_days_of_its_orders(spark):
     payments = [("a", 1, "card", 1, 5, 0), ("b", 1, "card", 1, 7, 0), ("b", 1, "card", 1, 7, 1), ("a", 2, "card", 1, 2, 1), ("early", 1, "card", 1, 9, 1)]
     payments = [(*r[:4], Decimal(r[4]), r[5]) for r in payments]
     landed = [
-        spark.createDataFrame(rows, StructType(schema.fields).add("batch_id", "long"))
+        spark.createDataFrame(rows, StructType([*schema.fields]).add("batch_id", "long"))
         for rows, schema in ((orders, ORDERS), (payments, PAYMENTS))
     ]
     changes = day_changes(*landed, 1)
