@@ -11,14 +11,14 @@ where they differ, which gives the passages' ends and their shares of equal word
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import WordCodes, column_bytes, read_documents, slices, window_codes, words_of
+from marketlens.llm.text import WordCodes, hashed_words, read_documents, slices, window_codes
 from marketlens.session import written
 
 #: Short enough that 50 words of which any ten are changed nearly always keep a common seed.
@@ -29,42 +29,116 @@ SEED_SPACING = 3
 MAX_GAP = 100
 GAP_COST = 0.05
 FLANK_WORDS = 64
+#: So many seeds are packed, and so many words cut, before they leave a task.
+PACKED_SEEDS = 1 << 20
+CUT_WORDS = 1 << 20
 #: Ten other words in a row, as many as the shortest passage may have, do not part a passage; more do.
 MAX_DROP = 20
 MIN_PASSAGE_WORDS = 50
 MIN_EQUAL = 0.8
 
 
-def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the kept seeds: each is the smallest in some run of ``SEED_SPACING``."""
+def seeds(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, texts and places of the kept seeds: each is the smallest in some run of ``SEED_SPACING``.
+
+    ``codes`` holds the words of several texts, ``counts`` how many each has.
+    """
+    low = np.uint64(24)
+    if len(codes) >> 24 and len(counts) > 1:
+        half = len(counts) // 2
+        words = int(counts[:half].sum())
+        left, right = seeds(codes[:words], counts[:half]), seeds(codes[words:], counts[half:])
+        return tuple(np.concatenate(both) for both in zip(left, (right[0], right[1] + half, right[2])))
     found = window_codes(codes, SEED_WORDS)
-    if not len(found):
-        return found, np.zeros(0, dtype=np.int64)
+    text = np.repeat(np.arange(len(counts)), counts)[: len(found)]
+    place = np.arange(len(found)) - (np.cumsum(counts) - counts)[text]
+    after = (counts - SEED_WORDS + 1)[text] - place
     # The place in the low bits makes the first of equal seeds the smallest, and names it.
-    low = np.uint64(24)
-    least = (found >> low << low) | np.arange(len(found), dtype=np.uint64)
-    size = 1
-    while size < min(SEED_SPACING, len(found)):
-        step = min(size, min(SEED_SPACING, len(found)) - size)
-        least = np.minimum(least[:-step], least[step:])
-        size += step
-    places = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
-    places = places[np.append(True, places[1:] != places[:-1])]
-    return found[places], places
-
-
-def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = WordCodes()
-    for batch in slices(batches):
-        found = [seeds(codes.array(words_of(text.lower()))) for text in column_bytes(batch, "text")]
-        counts = [len(places) for _, places in found]
-        yield pa.RecordBatch.from_arrays(
+    least = np.full(len(found) + SEED_SPACING - 1, np.iinfo(np.uint64).max)
+    least[: len(found)] = np.where(after > 0, found >> low << low | np.arange(len(found), dtype=np.uint64), least[0])
+    least = np.min([least[i : i + len(found)] for i in range(SEED_SPACING)], axis=0)
+    least = least[(after >= SEED_SPACING) | ((after > 0) & (place == 0))]
+    at = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
+    at = at[_starts(at)]
+    return found[at], text[at], place[at]
+
+
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
+
+
+def _seed_rows(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The seeds of many documents in one row for each of the parts that they are dealt into.
+
+    ``ids`` and ``counts`` tell how many of the seeds each document has there.
+    """
+
+    def packed(ids: list[pa.Array], found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        seed, doc, place = (np.concatenate(arrays) for arrays in zip(*found))
+        part = (seed % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
+        order = np.argsort(part, kind="stable")
+        part, doc = part[order], doc[order]
+        docs, rows = _starts(part, doc), _starts(part)
+        per_row = np.diff(np.searchsorted(docs, rows), append=len(docs))
+        sizes = np.diff(rows, append=len(part))
+        return pa.RecordBatch.from_arrays(
             [
-                batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), counts))),
-                pa.array(np.concatenate([s for s, _ in found]).view(np.int64)),
-                pa.array(np.concatenate([p for _, p in found]).astype(np.int32)),
+                pa.array(part[rows].astype(np.int32)),
+                pa.ListArray.from_arrays(np.append(0, np.cumsum(per_row)).astype(np.int32), pa.concat_arrays(ids).take(pa.array(doc[docs]))),
+                _lists(np.diff(docs, append=len(part)).astype(np.int32), per_row),
+                _lists(seed[order].view(np.int64), sizes),
+                _lists(place[order].astype(np.int32), sizes),
             ],
-            ["id", "seed", "place"],
+            ["part", "ids", "counts", "seeds", "places"],
+        )
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, ids, found, docs, size = WordCodes(), [], [], 0, 0
+        for batch in slices(batches):
+            seed, doc, place = seeds(*codes.column(batch, "text"))
+            ids.append(batch.column(0))
+            found.append((seed, doc + docs, place))
+            docs += batch.num_rows
+            size += len(seed)
+            if size >= PACKED_SEEDS:
+                yield packed(ids, found)
+                ids, found, docs, size = [], [], 0, 0
+        if size:
+            yield packed(ids, found)
+
+    return rows
+
+
+def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each place of a seed that two documents hold, with the place it is matched with."""
+    rows = [batch for batch in batches if batch.num_rows]
+    if not rows:
+        return
+
+    def flat(name: str) -> pa.Array:
+        return pa.concat_arrays([batch.column(batch.schema.get_field_index(name)).flatten() for batch in rows])
+
+    ids, seed, place = flat("ids"), flat("seeds").to_numpy(), flat("places").to_numpy()
+    names, rank = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)
+    doc = np.repeat(rank.astype(np.int32), flat("counts").to_numpy())
+    order = np.argsort(seed)
+    again = seed[order[1:]] == seed[order[:-1]]
+    kept = order[np.append(again, False) | np.append(False, again)]
+    if not len(kept):
+        return
+    kept = kept[np.lexsort((place[kept], doc[kept], seed[kept]))]
+    seed, doc, place = seed[kept], doc[kept], place[kept]
+    starts = _starts(seed)
+    sizes = np.diff(starts, append=len(seed))
+    first, last = np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
+    other = np.where(doc > doc[first], first, last)
+    at = np.flatnonzero((doc[first] < doc[last]) & ((doc > doc[first]) | (place > place[first])))
+    names = pa.array(names, ids.type)
+    for low in range(0, len(at), PACKED_SEEDS):
+        own = at[low : low + PACKED_SEEDS]
+        yield pa.RecordBatch.from_arrays(
+            [names.take(pa.array(doc[own])), names.take(pa.array(doc[other[own]])), pa.array(place[own]), pa.array(place[other[own]])],
+            ["id", "first", "place", "first_place"],
         )
 
 
@@ -89,6 +163,11 @@ class PrefixBest:
         return found
 
 
+def _runs_on(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether each match but the first lies as far behind the one before in both texts."""
+    return (np.diff(x) == np.diff(y)) & (np.diff(x) <= MAX_GAP) & (np.diff(x) > 0)
+
+
 def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
     """Matches (x[i], y[i]), sorted by x and then y, as ordered chains; best chains first, each match in one.
 
@@ -97,7 +176,7 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
     """
     if not len(x):
         return []
-    runs_on = (np.diff(x) == np.diff(y)) & (np.diff(x) <= MAX_GAP) & (np.diff(x) > 0)
+    runs_on = _runs_on(x, y)
     opens, ends = np.append(True, ~runs_on), np.append(~runs_on, True)
     kept = np.flatnonzero(opens | ends)
     gained = np.where(opens[kept], 0, np.diff(kept, prepend=0)).tolist()
@@ -131,49 +210,61 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
     return out
 
 
-def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of matches that arrive sorted by document, first document and places."""
-    held: pa.Table | None = None
-
-    def chained(table: pa.Table) -> pa.RecordBatch:
-        own, first = table.column("id").combine_chunks(), table.column("first").combine_chunks()
-        x, y = table.column("place").to_numpy(), table.column("first_place").to_numpy()
-        rows, xs, ys = [], [], []
-        ends = np.append(_starts(own, first)[1:], len(x))
-        start = 0
-        for end in ends:
-            for chain in chains(x[start:end], y[start:end]):
-                rows.append(start)
-                xs.append(x[start:end][chain])
-                ys.append(y[start:end][chain])
-            start = end
-        places = pa.list_(pa.int32())
-        at = pa.array(rows, pa.int64())
-        return pa.RecordBatch.from_arrays([own.take(at), first.take(at), pa.array(xs, places), pa.array(ys, places)], ["id", "first", "xs", "ys"])
-
+def _whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Rows that arrive sorted by keys, cut only where a key changes."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([held, table]) if held is not None else table
-        if not len(table):
+        if not batch.num_rows:
             continue
-        last = int(_starts(table.column("id").combine_chunks(), table.column("first").combine_chunks())[-1])
-        held = table.slice(last)
-        if last:
-            yield chained(table.slice(0, last))
-    if held is not None and len(held):
-        yield chained(held)
+        starts = _starts(*(_values(batch.column(batch.schema.get_field_index(k))) for k in keys))
+        ends = held and any(held[-1].column(k)[-1] != batch.column(k)[0] for k in keys)
+        if ends or len(starts) > 1:
+            last = int(starts[-1])
+            whole = [*held, batch.slice(0, last)]
+            yield pa.Table.from_batches(whole)
+            held = [batch.slice(last)]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy() if isinstance(column, pa.ChunkedArray) else column.to_numpy(zero_copy_only=False)
 
 
-def _starts(*columns: pa.Array) -> np.ndarray:
+def _starts(*columns: np.ndarray) -> np.ndarray:
     """Where rows begin that differ from the row before in any column."""
     differs = np.zeros(len(columns[0]), dtype=bool)
-    differs[0] = True
-    for column in columns:
-        values = column.to_numpy(zero_copy_only=False)
+    differs[:1] = True
+    for values in columns:
         differs[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(differs)
 
 
+def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chains of matches that arrive sorted by document, first document and places."""
+    for table in _whole_groups(batches, "id", "first"):
+        x, y = _values(table.column("place")), _values(table.column("first_place"))
+        pairs = _starts(_values(table.column("id")), _values(table.column("first")))
+        ends = np.append(pairs[1:], len(x))
+        # Most pairs share one run of words, which needs no search for the best chain.
+        broken = np.append(0, np.cumsum(~_runs_on(x, y)))
+        plain = broken[ends - 1] == broken[pairs]
+        one = plain & (ends - pairs == 1)
+        rows = [pairs[one], pairs[plain & ~one]]
+        at = [pairs[one], np.stack([pairs[plain & ~one], ends[plain & ~one] - 1], axis=1).ravel()]
+        counts = [np.ones(one.sum(), dtype=np.int64), np.full((plain & ~one).sum(), 2)]
+        for start, end in zip(pairs[~plain].tolist(), ends[~plain].tolist()):
+            found = chains(x[start:end], y[start:end])
+            rows.append(np.full(len(found), start))
+            at.append(np.concatenate(found) + start)
+            counts.append(np.array([len(chain) for chain in found]))
+        row, places, count = pa.array(np.concatenate(rows)), np.concatenate(at), np.concatenate(counts)
+        ids = [table.column(c).combine_chunks().take(row) for c in ("id", "first")]
+        yield pa.RecordBatch.from_arrays([*ids, _lists(x[places], count), _lists(y[places], count)], ["id", "first", "xs", "ys"])
+
+
 def equal_words(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of equal words in two stretches: place by place if most agree so, else their longest common subsequence."""
     if len(a) == len(b):
@@ -309,79 +400,153 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> list[
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word codes of the stretches that chains cover in a document, with a flank on either side."""
-    codes = WordCodes()
     for batch in slices(batches):
-        out: list[tuple] = []
-        for text, wanted in zip(column_bytes(batch, "text"), batch.column(1).to_pylist()):
-            words = codes.array(words_of(text.lower())).astype("<u4")
-            for cut in wanted:
-                start = max(0, cut["low"] - FLANK_WORDS)
-                stretch = words[start : cut["high"] + SEED_WORDS + FLANK_WORDS]
-                out.append((cut["chain"], cut["side"], start, stretch.tobytes()))
-        columns = list(zip(*out)) if out else [[]] * 4
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["chain", "side", "start", "words"])
+        hashes, counts, *_ = hashed_words(batch, "text")
+        codes = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        wanted = batch.column(2)
+        chain, side, places = wanted.flatten().flatten()
+        text = np.repeat(np.arange(len(counts)), np.diff(wanted.offsets.to_numpy()))
+        at, edges = places.flatten().to_numpy(), places.offsets.to_numpy()
+        edges = edges - edges[0]
+        starts = np.maximum(0, at[edges[:-1]] - FLANK_WORDS)
+        sizes = np.minimum(counts[text], at[edges[1:] - 1] + SEED_WORDS + FLANK_WORDS) - starts
+        before = (np.cumsum(counts) - counts)[text] + starts
+        total = np.cumsum(sizes)
+        low = 0
+        while low < len(text):  # a text that many others share is cut for each of them
+            high = max(low + 1, int(np.searchsorted(total, total[low] + CUT_WORDS)))
+            size, own = sizes[low:high], slice(low, high)
+            step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            shown = np.diff(edges[low : high + 1])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    chain[own],
+                    side[own],
+                    batch.column(0).take(pa.array(text[own])),
+                    _lists(at[edges[low] : edges[high]] - np.repeat(starts[own], shown).astype(np.int32), shown),
+                    pa.array(starts[own].astype(np.int32)),
+                    _lists(codes[np.repeat(before[own], size) + step], size),
+                ],
+                ["chain", "side", "id", "places", "start", "words"],
+            )
+            low = high
+
+
+class _Cuts:
+    """Columns of cut stretches as flat arrays."""
+
+    def __init__(self, table: pa.Table):
+        places, words = (table.column(c).combine_chunks() for c in ("places", "words"))
+        self.ids = table.column("id").combine_chunks()
+        self.start = _values(table.column("start"))
+        self.words, self.places = words.values.to_numpy(), places.values.to_numpy()
+        self.at, self.places_at = words.offsets.to_numpy()[:-1], places.offsets.to_numpy()
+        self.sizes, self.counts = np.diff(words.offsets.to_numpy()), np.diff(self.places_at)
+        self.first, self.last = self.places[self.places_at[:-1]], self.places[self.places_at[1:] - 1]
+
+    def of(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.words[self.at[i] : self.at[i] + self.sizes[i]], self.places[self.places_at[i] : self.places_at[i + 1]]
+
+
+def _plain(a: _Cuts, b: _Cuts) -> tuple[np.ndarray, np.ndarray]:
+    """Chains that are one run of equal words with nothing to add to it: (whether so, start in a, start in b, words).
+
+    Beside such a run, no three words in a row are equal, so no other stretch
+    can pay for the words between, and the equal words in all are too few for a
+    passage with changed words, unless the run is a passage by itself.
+    """
+    x, y = a.first, b.first
+    before = np.minimum(x, y)
+    sizes = before + np.minimum(a.sizes - x, b.sizes - y)
+    starts = np.cumsum(sizes) - sizes
+    step = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+    same = a.words[np.repeat(a.at + x - before, sizes) + step] == b.words[np.repeat(b.at + y - before, sizes) + step]
+    edge = np.zeros(len(same) + 1, dtype=bool)
+    edge[starts] = edge[-1] = True
+    edge[1:-1] |= same[1:] != same[:-1]
+    lows = np.flatnonzero(edge)
+    runs = np.diff(lows)
+    equal = same[lows[:-1]]
+    chain = np.searchsorted(starts, lows[:-1], "right") - 1
+    main = np.searchsorted(lows, starts + before, "right") - 1
+    long = np.bincount(chain[equal & (runs >= 3)], minlength=len(starts))
+    total = np.bincount(chain[equal], runs[equal], minlength=len(starts))
+    covered = equal[main] & (lows[main + 1] >= starts + before + a.last - x + SEED_WORDS)
+    alone = (long == 1) & ((runs[main] >= MIN_PASSAGE_WORDS) | (total < MIN_EQUAL * MIN_PASSAGE_WORDS))
+    offset = lows[main] - starts - before
+    found = np.stack([x + offset, x + offset + runs[main], y + offset, y + offset + runs[main], runs[main]], axis=1)
+    return (a.last - x == b.last - y) & (a.counts <= 2) & covered & alone, found
 
 
 def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        out, rows = [], []
-        for at, row in enumerate(batch.to_pylist()):
-            a, b = (np.frombuffer(row[k], dtype="<u4") for k in ("a_words", "b_words"))
-            shift = np.array([row["a_start"], row["a_start"], row["b_start"], row["b_start"], 0])
-            for found in align(a, b, np.array(row["xs"]) - row["a_start"], np.array(row["ys"]) - row["b_start"]):
-                out.append((found + shift).tolist())
-                rows.append(at)
-        columns = list(zip(*out)) if out else [[]] * 5
-        at = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(at), batch.column(1).take(at), *(pa.array(c, pa.int32()) for c in columns)],
-            ["id", "first", "start", "end", "first_start", "first_end", "equal_words"],
-        )
+    """Passages along chains, whose two stretches arrive one after the other."""
+    for table in _whole_groups(batches, "chain"):
+        # One stretch of each side, should an id occur twice.
+        table = table.take(pa.array(_starts(_values(table.column("chain")), _values(table.column("side")))))
+        for low in range(0, len(table), 2048):
+            part = table.slice(low, 2048)
+            a, b = (_Cuts(part.take(pa.array(np.arange(side, len(part), 2)))) for side in (0, 1))
+            plain, runs = _plain(a, b)
+            rows, found = [np.flatnonzero(plain)], [runs[plain]]
+            for i in np.flatnonzero(~plain).tolist():
+                (a_words, xs), (b_words, ys) = a.of(i), b.of(i)
+                passages = align(a_words, b_words, xs, ys)
+                rows.append(np.full(len(passages), i))
+                found.append(np.array(passages, dtype=np.int64).reshape(-1, 5))
+            row, columns = np.concatenate(rows), np.concatenate(found)
+            columns += np.stack([a.start, a.start, b.start, b.start, np.zeros_like(a.start)], axis=1)[row]
+            at = pa.array(row)
+            yield pa.RecordBatch.from_arrays(
+                [a.ids.take(at), b.ids.take(at), *(pa.array(c.astype(np.int32)) for c in columns.T)],
+                ["id", "first", "start", "end", "first_start", "first_end", "equal_words"],
+            )
 
 
 def chain_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Aligned stretches between documents and the first occurrence of what they share, or the last for the first document."""
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # Seeds are small beside the texts and read twice.
-    found = written(texts.mapInArrow(_seed_rows, f"id {kind}, seed long, place int"), "seeds")
-    place = F.struct("id", "place")
-    ends = found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    shared = written(ends.filter("first.id < last.id"), "shared_seeds")
-    other = F.when(F.col("id") > F.col("first.id"), F.col("first")).when(F.col("place") > F.col("first.place"), F.col("last"))
-    matches = (
-        found.join(shared.hint("merge"), "seed")
-        .withColumn("other", other)
-        .filter("other is not null")
-        .select("id", F.col("other.id").alias("first"), "place", F.col("other.place").alias("first_place"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # There are more seeds than anything else here, so they are moved once, packed, and never written.
+    packed = texts.mapInArrow(
+        _seed_rows(parts), f"part int, ids array<{kind}>, counts array<int>, seeds array<long>, places array<int>"
+    )
+    matches = packed.repartitionById(parts, "part").mapInArrow(
+        _match_rows, f"id {kind}, first {kind}, place int, first_place int"
     )
-    order = ["id", "first", "place", "first_place"]
     chained = (
         matches.repartition("id")
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions("id", "first", "place", "first_place")
         .mapInArrow(_chain_rows, f"id {kind}, first {kind}, xs array<int>, ys array<int>")
+        .withColumn("chain", F.monotonically_increasing_id())
     )
-    chained = written(chained.withColumn("chain", F.monotonically_increasing_id()), "chains")
+    # Written, so that what the seeds took on the disks can go before the texts are moved.
+    chained = written(chained, "chains")
 
-    def side(owner: str, places: str, number: int) -> DataFrame:
-        cut = F.struct(F.array_min(places).alias("low"), F.array_max(places).alias("high"), "chain", F.lit(number).alias("side"))
-        return chained.select(F.col(owner).alias("id"), F.shiftright("chain", 33).alias("part"), cut.alias("cut"))
+    def side(owner: str, places: str, number: int) -> Column:
+        cut = F.struct("chain", F.lit(number).alias("side"), F.col(places).alias("places"))
+        return F.struct(F.col(owner).alias("id"), cut.alias("cut"))
 
     # A text is sent once for all its chains of one part of the table, so a hot text's list stays as short as a part.
-    wanted = side("id", "xs", 0).unionByName(side("first", "ys", 1)).groupBy("id", "part").agg(F.collect_list("cut").alias("cuts"))
+    wanted = (
+        chained.select(F.explode(F.array(side("id", "xs", 0), side("first", "ys", 1))).alias("side"))
+        .select("side.*")
+        .groupBy("id", F.shiftright("cut.chain", 33).alias("part"))
+        .agg(F.collect_list("cut").alias("cuts"))
+    )
     cuts = (
         # Chains grow with the corpus, so they are never sent to all tasks.
         texts.join(wanted.hint("merge"), "id")
-        .select("text", "cuts")
-        .mapInArrow(_cut, "chain long, side int, start int, words binary")
-    )
-    both = cuts.groupBy("chain").agg(
-        *[F.max(F.when(F.col("side") == n, F.col(c))).alias(f"{s}_{c}") for n, s in enumerate("ab") for c in ("start", "words")]
+        .select("id", "text", "cuts")
+        .mapInArrow(_cut, f"chain long, side int, id {kind}, places array<int>, start int, words array<int>")
     )
-    aligned = chained.join(both, "chain").select("id", "first", "xs", "ys", "a_start", "a_words", "b_start", "b_words")
-    return aligned.mapInArrow(
-        _align_rows, f"id {kind}, first {kind}, start int, end int, first_start int, first_end int, equal_words int"
+    return (
+        # Neighbouring chains are cut from the same text, and take less room together.
+        cuts.repartition(F.shiftright("chain", 8))
+        .sortWithinPartitions("chain", "side")
+        .mapInArrow(
+            _align_rows, f"id {kind}, first {kind}, start int, end int, first_start int, first_end int, equal_words int"
+        )
     )
 
 

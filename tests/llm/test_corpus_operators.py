@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -442,3 +443,27 @@ def test_a_passage_is_found_wherever_the_first_document_repeats_it(spark):
     got = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     found = sorted((r.doc_id, r.other_id, round(r.start_word, -1), round(r.n_words, -1)) for r in got)
     assert found == [(0, 1, 0, 80), (0, 1, 230, 80), (0, 1, 400, 80), (1, 0, 20, 80)]
+
+
+def test_seeds_are_moved_without_being_written(spark, monkeypatch):
+    rnd, rows = random.Random(11), {}
+    texts = [sentence(rnd, 400) for _ in range(40)]
+
+    def counted(df, name, write=passages.written):
+        out = write(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(passages, "written", counted)
+    assert not passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).count()
+    assert sum(rows.values()) < 40 * 400 / 10
+
+
+def test_a_text_that_many_share_is_cut_in_batches_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(passages, "CUT_WORDS", 1000)
+    cuts = [{"chain": n, "side": 1, "places": [100, 150]} for n in range(50)]
+    kind = pa.list_(pa.struct([("chain", pa.int64()), ("side", pa.int32()), ("places", pa.list_(pa.int32()))]))
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([sentence(random.Random(12), 300)]), pa.array([cuts], kind)], ["id", "text", "cuts"])
+    out = list(passages._cut(iter([batch])))
+    assert sum(b.num_rows for b in out) == 50 and max(len(b.column("words").flatten()) for b in out) <= 1200
+    assert {(tuple(p), s) for b in out for p, s in zip(b.column("places").to_pylist(), b.column("start").to_pylist())} == {((64, 114), 36)}
