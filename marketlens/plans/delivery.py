@@ -152,6 +152,16 @@ class LateModel:
         return scored.withColumn("probability_late", vector_to_array("probability")[1])
 
 
+def training_rows(split: DataFrame) -> DataFrame:
+    """The training orders, an even share for each core and in a fixed order.
+
+    The rows are small and take few files, but growing the trees takes far
+    longer than moving them, and would keep only a few cores busy.
+    """
+    cores = split.sparkSession.sparkContext.defaultParallelism
+    return split.filter("in_train").repartition(cores, "order_id").sortWithinPartitions("order_id")
+
+
 def train_late_model(clean: CleanTables, params: ForestParams = ForestParams()) -> LateModel:
     """Fit the indexer on all labelled orders and the forest on balanced training orders.
 
@@ -160,7 +170,7 @@ def train_late_model(clean: CleanTables, params: ForestParams = ForestParams())
     features = written(delivery_features(clean), "features")
     indexer = fit_state_indexer(features)
     split = written(balanced_split(features), "split")
-    train = _assembler().transform(indexer.transform(_as_model_input(split.filter("in_train"))))
+    train = _assembler().transform(indexer.transform(_as_model_input(training_rows(split))))
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol="is_late",

@@ -27,3 +27,10 @@ def test_model_scores_every_held_out_order_once(spark, data_dir):
     assert delivery.area_under_roc(scored) >= 0.62
     weights = delivery.feature_importance(spark, model).collect()
     assert abs(sum(r.importance for r in weights) - 1) < 1e-9 and [r.rank for r in weights] == [1, 2, 3, 4, 5]
+
+
+def test_every_core_trains_on_an_even_share(spark):
+    split = spark.range(4000).selectExpr("cast(id as string) as order_id", "id % 4 > 0 as in_train").coalesce(1)
+    shares = [len(rows) for rows in delivery.training_rows(split).rdd.glom().collect()]
+    assert sum(shares) == 3000 and len(shares) == spark.sparkContext.defaultParallelism
+    assert max(shares) <= 1.5 * 3000 / len(shares)
