@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from marketlens.plans.incremental import merge_product_dimension, refresh_fact_m
 from marketlens.plans.star import build_star, dim_product, price_observations, product_versions
 from marketlens.session import written
 from marketlens.sources.ingest import range_predicates
-from marketlens.sources.tables import read_raw, table_path, write_fact
+from marketlens.sources.tables import read_raw, refresh_fact_partitions, table_path, write_fact, write_table
 
 
 def same(a, b):
@@ -149,3 +150,14 @@ def test_approximate_quintile_bounds_split_people_evenly(spark, data_dir):
         values = people[r.metric].dropna()
         assert (values == r.value).any()
         assert (values < r.value).mean() <= r.quantile + 0.01 and (values <= r.value).mean() >= r.quantile - 0.01
+
+
+def test_ids_take_little_room_in_written_tables(spark, scratch):
+    rows = spark.range(2000).select(F.md5(F.col("id").cast("string")).alias("order_id"), F.lit(2017).alias("order_year"), F.lit(1).alias("order_month"))
+    files = [*written(rows, "ids").inputFiles()]
+    for name, write in {"table": write_table, "fact": write_fact, "refreshed": refresh_fact_partitions}.items():
+        files += spark.read.parquet(write(rows, f"{scratch}/{name}")).inputFiles()
+    found = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in files]
+    assert sum(m.num_rows for m in found) == 4 * 2000
+    sizes = [m.row_group(g).column(0).total_compressed_size / m.row_group(g).num_rows for m in found for g in range(m.num_row_groups)]
+    assert max(sizes) < 28  # of 36 bytes
