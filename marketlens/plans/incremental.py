@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.ids import with_id_texts
 from marketlens.operators.ranking import with_global_rank
 from marketlens.operators.scd import scd2_versions
 from marketlens.plans.cleaning import CleanTables
@@ -71,7 +72,7 @@ def refresh_fact_months(
             (F.year("order_purchase_timestamp") == y) & (F.month("order_purchase_timestamp") == m)
         )
     scoped = CleanTables(clean.customers, clean.products, clean.orders.filter(in_months), clean.items, clean.payments)
-    rebuilt = fact_rows(keyed_sales(scoped, dim_customer, dim_product))
+    rebuilt = with_id_texts(fact_rows(keyed_sales(scoped, dim_customer, dim_product)))
     old = current.filter(
         F.struct("order_year", "order_month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])
     )
