@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.ids import with_packed_ids
 from marketlens.plans import dashboard as D
 from marketlens.plans import reports as R
 from marketlens.plans.analysis import analysis_from_warehouse
@@ -194,11 +195,13 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, root: str | None = N
     clean = read_clean_zone(spark, zone)
     write_star(clean, wh)
     # The warehouse frame is read by every aggregate: materialise it once.
-    frame = analysis_from_warehouse(spark, wh, clean.orders).checkpoint(eager=True)
+    # No dashboard table names an order, so order ids stay packed.
+    frame = with_packed_ids(analysis_from_warehouse(spark, wh, clean.orders)).checkpoint(eager=True)
+    payments = with_packed_ids(clean.payments)
     people = spark.read.parquet(table_path(wh, "dim_customer"))
-    cube = write_cube(written(order_cells(frame, clean.payments), "order_cells"), f"{root}/dashboard")
+    cube = write_cube(written(order_cells(frame, payments), "order_cells"), f"{root}/dashboard")
     out = {"dashboard_cube": cube}
-    for name, df in dashboard_tables(frame, clean.payments, people, cube).items():
+    for name, df in dashboard_tables(frame, payments, people, cube).items():
         path = table_path(f"{root}/dashboard", name)
         write_table(df, path)
         out[name] = spark.read.parquet(path)
