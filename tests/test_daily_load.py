@@ -7,7 +7,7 @@ from marketlens.plans.cleaning import CleanTables
 from marketlens.plans.daily_load import SOURCES, DailyLoads, named_sales
 from marketlens.plans.star import build_star
 from marketlens.sources.schemas import RAW_TABLES
-from marketlens.sources.tables import RawTables
+from marketlens.sources.tables import RawTables, refresh_fact_partitions, write_fact
 
 
 def deliveries(raw, cuts):
@@ -51,3 +51,12 @@ def test_loads_equal_one_build(spark, data_dir, scratch, folder, cuts):
     assert rows_of(got.select(*shared)) == rows_of(whole.select(*shared))
     fact = loads.read("fact_sales")
     assert fact.select("sales_key").distinct().count() == fact.count()
+
+
+def test_few_partitions_are_replaced_without_moving_rows(spark, scratch):
+    """All rows are made up for the test."""
+    path = f"{scratch}/table"
+    write_fact(spark.createDataFrame([("a", 0), ("b", 1), ("c", 1)], "order_id string, load int"), path, ["load"])
+    news = spark.createDataFrame([("d", 1), ("e", 2)], "order_id string, load int").repartition(2)
+    refresh_fact_partitions(news, path, ["load"], gathered=False)
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {("a", 0), ("d", 1), ("e", 2)}
